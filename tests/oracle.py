@@ -1,0 +1,69 @@
+"""Compare a Spark result with reference SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("places", "place_categories", "light_tiles", "light_pixels", "study_areas")
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con
+
+
+def run_sql(folder: str, sql: str) -> pd.DataFrame:
+    return duck(folder).execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            v = v.item()
+        except (ValueError, AttributeError):
+            pass
+    if v is pd.NA or v is pd.NaT:
+        return None
+    return v
+
+
+def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
+    out = []
+    for rec in pdf[list(cols)].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, v if not isinstance(v, float) else round(v, 6)) for v in row)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, key=None, rel=1e-9, abs_tol=1e-9):
+    """Same row multiset; doubles equal within tolerance. Columns by name."""
+    got = spark_df.toPandas()
+    cols = list(spark_df.columns)
+    missing = [c for c in cols if c not in expected.columns]
+    assert not missing, f"reference lacks columns {missing}"
+    g = sorted(rows_of(got, cols), key=_sort_key)
+    e = sorted(rows_of(expected, cols), key=_sort_key)
+    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
+    for i, (a, b) in enumerate(zip(g, e)):
+        for c, x, y in zip(cols, a, b):
+            if x is None or y is None:
+                assert x is None and y is None, f"row {i} column {c}: {x!r} != {y!r}"
+            elif isinstance(x, float) or isinstance(y, float):
+                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), \
+                    f"row {i} column {c}: {x!r} != {y!r}"
+            else:
+                assert x == y, f"row {i} column {c}: {x!r} != {y!r}"
