@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noctua.plans.inputs import DEFAULT_AREA, DEFAULT_YEAR, integrated_points
+from noctua.functions.columns import (HIGH_NON_COMMERCIAL, KM_PER_DEGREE, LOW_COMMERCIAL, NORMAL,
+                                     category_group, rating)
+from noctua.operators import places as P
+from noctua.operators import raster as R
+from noctua.operators import stats as S
+from noctua.operators.joins import region_join
+from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, clustered_points, flagged_points,
+                                 integrated_points, study_points, tables, with_luminosity)
 
 
 def bright_place_types(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
@@ -17,3 +24,238 @@ def bright_place_types(spark: SparkSession, folder: str, area_id: int = DEFAULT_
             .agg(F.count("*").alias("n"),
                  F.avg("luminosity").alias("mean_luminosity"),
                  F.median("luminosity").alias("median_luminosity")))
+
+
+def category_luminosity(spark: SparkSession, folder: str, level: str = "group") -> DataFrame:
+    """Count, mean and exact median luminosity per category group ('group') or
+    per stored category name ('name'; null is its own category)."""
+    col = {"group": "category_group", "name": "category_name"}[level]
+    pts = integrated_points(spark, folder)
+    return (S.group_luminosity(pts, col)
+            .select(F.lit(level).alias("level"), F.col(col).alias("category"),
+                    "n", "mean_luminosity", "median_luminosity"))
+
+
+def luminosity_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of luminosity."""
+    return S.describe(integrated_points(spark, folder), "luminosity")
+
+
+def poi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, distinct category names and groups, coordinate ranges of the study points."""
+    pts = study_points(spark, folder).withColumn("category_group", category_group("category_name"))
+    return pts.agg(F.count("*").alias("n"),
+                   F.countDistinct("category_name").alias("n_category_names"),
+                   F.countDistinct("category_group").alias("n_groups"),
+                   F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
+                   F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"))
+
+
+def spatial_extent_of(pts: DataFrame) -> DataFrame:
+    """Bounding box; width along the southern edge at 111 km per degree."""
+    b = pts.agg(F.min("longitude").alias("min_lon"), F.min("latitude").alias("min_lat"),
+                F.max("longitude").alias("max_lon"), F.max("latitude").alias("max_lat"))
+    return (b.withColumn("width_km", (F.col("max_lon") - F.col("min_lon")) * F.lit(KM_PER_DEGREE)
+                         * F.cos(F.radians("min_lat")))
+            .withColumn("height_km", (F.col("max_lat") - F.col("min_lat")) * F.lit(KM_PER_DEGREE)))
+
+
+def spatial_extent(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial_extent_of(study_points(spark, folder))
+
+
+def value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of points by category group, cluster and anomaly type."""
+    return S.distribution(clustered_points(spark, folder), ["category_group", "cluster", "anomaly_type"])
+
+
+def cluster_profile_of(df: DataFrame, digits: int = 3) -> DataFrame:
+    return df.groupBy("cluster").agg(
+        F.count("*").alias("n"),
+        F.bround(F.avg("luminosity"), digits).alias("mean"),
+        F.bround(F.stddev_samp("luminosity"), digits).alias("std"),
+        F.bround(F.median("luminosity"), digits).alias("median"),
+        S.mode_of("category_group").alias("modal_group"))
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster: size, mean, sample std, median (3 decimals) and modal group."""
+    return cluster_profile_of(clustered_points(spark, folder))
+
+
+def anomaly_profile_of(df: DataFrame) -> DataFrame:
+    return df.groupBy("anomaly_type").agg(
+        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
+        F.median("luminosity").alias("median_luminosity"),
+        S.mode_of("category_group").alias("dominant_group"))
+
+
+def anomaly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per anomaly type: count, mean and median luminosity, dominant group."""
+    return anomaly_profile_of(flagged_points(spark, folder))
+
+
+def anomaly_rate_of(df: DataFrame) -> DataFrame:
+    a = df.agg(F.count_if(F.col("anomaly_type") != F.lit(NORMAL)).alias("n_anomalies"),
+               F.count("*").alias("n_total"))
+    rate = S.pct(F.col("n_anomalies"), F.col("n_total"))
+    return (a.withColumn("rate_pct", rate)
+            .withColumn("rating", rating("rate_pct", [(20.0, "High"), (10.0, "Moderate")], "Low")))
+
+
+def anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and share of points that are not Normal, rated High/Moderate/Low."""
+    return anomaly_rate_of(flagged_points(spark, folder))
+
+
+def cluster_anomaly_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Points by cluster and anomaly type, zero-filled (pivot on known types)."""
+    df = clustered_points(spark, folder)
+    names = {NORMAL: "normal", HIGH_NON_COMMERCIAL: "high_light_non_commercial",
+             LOW_COMMERCIAL: "low_light_commercial"}
+    aggs = [F.count_if(F.col("anomaly_type") == F.lit(t)).alias(c) for t, c in names.items()]
+    return df.groupBy("cluster").agg(*aggs)
+
+
+def cluster_composition(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each category group within each cluster (0 when absent)."""
+    df = clustered_points(spark, folder)
+    counts = df.groupBy("cluster", "category_group").agg(F.count("*").alias("_c"))
+    sizes = counts.groupBy("cluster").agg(F.sum("_c").alias("_size"))
+    groups = counts.select("category_group").distinct()
+    grid = sizes.crossJoin(groups)
+    return (grid.join(counts, ["cluster", "category_group"], "left")
+            .select("cluster", "category_group",
+                    S.pct(F.coalesce(F.col("_c"), F.lit(0)), F.col("_size")).alias("pct")))
+
+
+def luminosity_histogram(spark: SparkSession, folder: str, source: str = "points",
+                         bins: int | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Equal-width histogram of point luminosity (30 bins) or valid pixel values (50 bins)."""
+    if source == "points":
+        vals = integrated_points(spark, folder, year=year).select(F.col("luminosity").alias("v"))
+        k = bins or 30
+    elif source == "pixels":
+        t = tables(spark, folder)
+        vals = R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, year)).select(F.col("value").alias("v"))
+        k = bins or 50
+    else:
+        raise ValueError("source must be 'points' or 'pixels'")
+    return S.histogram(vals, "v", k).select(F.lit(source).alias("source"), "bin", "left", "right",
+                                            "count", "density")
+
+
+def category_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    """Luminosity histogram per category group on shared edges."""
+    pts = integrated_points(spark, folder)
+    return S.histogram(pts, "luminosity", bins, by="category_group").select(
+        "category_group", "bin", "left", "right", "count")
+
+
+def box_stats(spark: SparkSession, folder: str, grouped_by: str = "category_group") -> DataFrame:
+    """Quartiles, whiskers and outliers of luminosity per category group or cluster."""
+    if grouped_by == "cluster":
+        df = clustered_points(spark, folder)
+    elif grouped_by == "category_group":
+        df = integrated_points(spark, folder)
+    else:
+        raise ValueError("grouped_by must be 'category_group' or 'cluster'")
+    b = S.box_stats(df, "luminosity", grouped_by)
+    return b.select(F.lit(grouped_by).alias("grouped_by"), F.col(grouped_by).cast("string").alias("grp"),
+                    "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
+
+
+def luminosity_kde(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of luminosity at 100 even steps."""
+    return S.kde(integrated_points(spark, folder), "luminosity").select("step", "x", "density")
+
+
+def category_violin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category group: its own density curve, mean and median."""
+    return S.kde(integrated_points(spark, folder), "luminosity", by="category_group").select(
+        "category_group", "step", "x", "density", "mean", "median")
+
+
+def zero_luminosity(spark: SparkSession, folder: str) -> DataFrame:
+    """Points with luminosity exactly 0, and those among all without a valid pixel."""
+    df = integrated_points(spark, folder)
+    a = df.agg(F.count_if(F.col("luminosity") == 0).alias("n_zero"),
+               F.count_if(F.col("value").isNull()).alias("n_no_pixel"),
+               F.count("*").alias("n_total"))
+    return a.withColumn("zero_pct", S.pct(F.col("n_zero"), F.col("n_total")))
+
+
+def category_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of each group's indicator with luminosity, with labels."""
+    return S.category_correlation(integrated_points(spark, folder))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation matrix of luminosity and group indicators as (a, b, r) rows."""
+    return S.correlation_matrix(integrated_points(spark, folder))
+
+
+def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank-sum test of each group's luminosity against all other points."""
+    return S.mann_whitney(integrated_points(spark, folder))
+
+
+def longitude_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line and Pearson r of luminosity on longitude."""
+    return S.linear_trend(integrated_points(spark, folder), "longitude", "luminosity")
+
+
+def centroid_distance_of(df: DataFrame) -> DataFrame:
+    c = df.agg(F.avg("longitude").alias("_cx"), F.avg("latitude").alias("_cy"))
+    dx = F.col("longitude") - F.col("_cx")
+    dy = F.col("latitude") - F.col("_cy")
+    return df.crossJoin(F.broadcast(c)).withColumn("distance", F.sqrt(dx * dx + dy * dy)).drop("_cx", "_cy")
+
+
+def centroid_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree distance of each point from the mean coordinate."""
+    return centroid_distance_of(integrated_points(spark, folder)).select("fsq_id", "luminosity", "distance")
+
+
+def distance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether luminosity rises or falls with distance from the centre."""
+    t = S.linear_trend(centroid_distance_of(integrated_points(spark, folder)), "distance", "luminosity")
+    r = F.col("r")
+    return t.withColumn("trend", F.when(r.isNull(), F.lit(None).cast("string"))
+                        .when((F.abs(r) > 0.3) & (r < 0), "decreases")
+                        .when((F.abs(r) > 0.3) & (r > 0), "increases").otherwise("none"))
+
+
+def zone_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of each category group in each light zone, with shares."""
+    df = integrated_points(spark, folder)
+    c = df.groupBy("zone", "category_group").agg(F.count("*").alias("n"))
+    zt = c.groupBy("zone").agg(F.sum("n").alias("_z"))
+    gt = c.groupBy("category_group").agg(F.sum("n").alias("_g"))
+    return (c.join(zt, "zone").join(gt, "category_group")
+            .select("zone", "category_group", "n", S.pct(F.col("n"), F.col("_z")).alias("pct_of_zone"),
+                    S.pct(F.col("n"), F.col("_g")).alias("pct_of_group")))
+
+
+def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Count, mean and median luminosity per category group for every study area.
+
+    Valid current places are matched to every box holding them with a
+    bucketed join against the (small, size-checked) area table, then sampled
+    once against the whole scene set."""
+    t = tables(spark, folder)
+    pts = P.valid_current_places(t.places).withColumn("category_group", category_group("category_name"))
+    areas = t.study_areas.select(F.col("area_id"), F.col("south").alias("_s"), F.col("north").alias("_n"),
+                                 F.col("west").alias("_w"), F.col("east").alias("_e"))
+
+    def inside(p, r):
+        return (p("latitude") >= r("_s")) & (p("latitude") <= r("_n")) & \
+               (p("longitude") >= r("_w")) & (p("longitude") <= r("_e"))
+
+    hits = region_join(pts.select("fsq_id", "latitude", "longitude", "category_group"), areas,
+                       lat="latitude", lon="longitude", south="_s", north="_n", west="_w", east="_e",
+                       condition=inside).select("fsq_id", "latitude", "longitude", "category_group", "area_id")
+    lit = with_luminosity(hits, t, None, year)
+    return lit.groupBy("area_id", "category_group").agg(
+        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
+        F.median("luminosity").alias("median_luminosity"))
