@@ -33,7 +33,7 @@ def cell_row(lat, north, dy):
     return F.floor((north - lat) / dy).cast("int")
 
 
-def _small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     return broadcast_if_small(df, max_rows)[0]
 
 
@@ -47,7 +47,7 @@ def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False) -
     join on the same key reuses.
     """
     keep = ["tile_id", "nodata"] + (["r0", "r1", "c0", "c1"] if window else [])
-    joined = pixels.join(_small(scene_set.select(*keep)), "tile_id")
+    joined = pixels.join(small_side(scene_set.select(*keep)), "tile_id")
     if window:
         joined = joined.where(F.col("px_row").between(F.col("r0"), F.col("r1"))
                               & F.col("px_col").between(F.col("c0"), F.col("c1")))
@@ -117,7 +117,7 @@ def clip(scene_set: DataFrame, pixels: DataFrame, box: Box) -> DataFrame:
     if win.limit(1).count() == 0:
         raise ValueError("the study box does not meet any scene of the set")
     cells = pixel_table(pixels, win, window=True)
-    g = _small(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0"))
+    g = small_side(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0"))
     cx = F.col("west") + (F.col("px_col") + F.lit(0.5)) * F.col("dx")
     cy = F.col("north") - (F.col("px_row") + F.lit(0.5)) * F.col("dy")
     inside = box.contains(cy, cx)

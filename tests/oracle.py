@@ -26,6 +26,14 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -46,7 +54,7 @@ def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, key=None, rel=1e-9, abs_tol=1e-9):

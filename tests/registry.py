@@ -1,6 +1,6 @@
 """Jobs with reference SQL, by name, for the comparison tests."""
 
-from noctua.plans import analysis
+from noctua.plans import analysis, light, places
 
 JOBS = {
     "bright_place_types": analysis.bright_place_types,
@@ -28,4 +28,24 @@ JOBS = {
     "distance_trend": analysis.distance_trend,
     "zone_category_counts": analysis.zone_category_counts,
     "area_category_luminosity": analysis.area_category_luminosity,
+    "poi_parquet_scan": places.poi_parquet_scan,
+    "poi_release_scan": places.poi_release_scan,
+    "place_release_merge": places.place_release_merge,
+    "bbox_filter": places.bbox_filter,
+    "point_geometry": places.point_geometry,
+    "categorize_pois": places.categorize_pois,
+    "crs_align": places.crs_align,
+    "invalid_places": places.invalid_places,
+    "duplicate_locations": places.duplicate_locations,
+    "null_profile": places.null_profile,
+    "raster_scan": light.raster_scan,
+    "raster_clip": light.raster_clip,
+    "luminosity_zones": light.luminosity_zones,
+    "raster_stats": light.raster_stats,
+    "raster_quality": light.raster_quality,
+    "zone_pixel_counts": light.zone_pixel_counts,
+    "coverage_check": light.coverage_check,
+    "raster_sample_raw": light.raster_sample_raw,
+    "raster_sample_filled": light.raster_sample_filled,
+    "category_presence_grid": light.category_presence_grid,
 }
