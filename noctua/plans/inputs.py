@@ -10,6 +10,7 @@ from noctua.functions.columns import anomaly_type, category_group, light_zone
 from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators.clustering import with_fixed_clusters
+from noctua.operators.quantiles import exact_quantiles
 from noctua.sources.tables import Tables
 
 DEFAULT_AREA = 1
@@ -56,11 +57,11 @@ def integrated_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_A
 def flag_anomalies(df: DataFrame, threshold: float | None = None) -> DataFrame:
     """Add threshold, high_luminosity (strictly above) and anomaly_type.
 
-    The default threshold is the exact median of all rows, computed as a
-    one-row aggregate and cross-joined back (a broadcast of one row).
+    The default threshold is the exact median of all rows, a one-row result
+    cross-joined back (a broadcast of one row).
     """
     if threshold is None:
-        t = df.agg(F.median("luminosity").alias("threshold"))
+        t = exact_quantiles(df, "luminosity", [0.5]).select(F.col("q0").alias("threshold"))
         out = df.crossJoin(F.broadcast(t))
     else:
         out = df.withColumn("threshold", F.lit(float(threshold)))

@@ -1,6 +1,6 @@
 """Jobs with reference SQL, by name, for the comparison tests."""
 
-from noctua.plans import analysis, light, places
+from noctua.plans import analysis, layers, light, places
 
 JOBS = {
     "bright_place_types": analysis.bright_place_types,
@@ -48,4 +48,17 @@ JOBS = {
     "raster_sample_raw": light.raster_sample_raw,
     "raster_sample_filled": light.raster_sample_filled,
     "category_presence_grid": light.category_presence_grid,
+    "anomaly_flags": layers.anomaly_flags,
+    "anomalous_pois": layers.anomalous_pois,
+    "hotspots": layers.hotspots,
+    "heatmap_points": layers.heatmap_points,
+    "luminosity_intensity": layers.luminosity_intensity,
+    "category_one_hot": layers.category_one_hot,
+    "standardize_features": layers.standardize_features,
+    "category_codes": layers.category_codes,
+    "category_ranking": layers.category_ranking,
+    "top_categories": layers.top_categories,
+    "strongest_correlations": layers.strongest_correlations,
+    "cluster_extremes": layers.cluster_extremes,
+    "preview_rows": layers.preview_rows,
 }
