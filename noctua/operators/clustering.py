@@ -61,3 +61,75 @@ def with_fixed_clusters(df: DataFrame, k: int = 5, key: str = "fsq_id") -> DataF
     """Standardize, then assign every point to the nearest fixed centre."""
     z = standardize(df)
     return nearest_center(z, fixed_centers(z, k, key), order=key).drop("_dist")
+
+
+def centers_frame(spark, centers, z_cols=Z_COLS) -> DataFrame:
+    """A k-row frame (cid, z...) from centre coordinates held by the driver."""
+    rows = [(i, *[float(v) for v in c]) for i, c in enumerate(centers)]
+    return spark.createDataFrame(rows, ["cid", *z_cols])
+
+
+def lloyd_polish(z: DataFrame, centers, max_rounds: int = 100, z_cols=Z_COLS):
+    """Run Lloyd steps from `centers` until the centres stop moving.
+
+    Each step is one assignment (a broadcast of k centres) and one grouped
+    mean; only the k centres travel to the driver. Returns the final centres,
+    which are then the means of the points nearest to them.
+    """
+    spark = z.sparkSession
+    cur = [list(map(float, c)) for c in centers]
+    for _ in range(max_rounds):
+        assigned = nearest_center(z, centers_frame(spark, cur, z_cols))
+        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in z_cols]).collect()
+        nxt = [list(c) for c in cur]
+        for row in means:
+            nxt[row["cluster"]] = [float(row[c]) for c in z_cols]
+        if nxt == cur:
+            break
+        cur = nxt
+    return cur
+
+
+def kmeans_centers(z: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 300,
+                   z_cols=Z_COLS):
+    """Best of several seeded MLlib k-means fits (lowest within-cluster cost),
+    polished to a fixed point. Fits run concurrently on the shared session."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    feats = VectorAssembler(inputCols=list(z_cols), outputCol="features").transform(z.select(*z_cols)).persist()
+    try:
+        def fit(s):
+            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+            summ = model.summary
+            return (min(summ.clusterSizes) == 0, summ.trainingCost, s, model.clusterCenters())
+
+        with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+            fits = list(pool.map(fit, range(starts)))
+    finally:
+        feats.unpersist()
+    best = min(fits, key=lambda f: (f[0], f[1], f[2]))
+    return lloyd_polish(z, best[3], z_cols=z_cols)
+
+
+def silhouette_rows(ordered: DataFrame) -> DataFrame:
+    """Per source point, s = (b - a) / max(a, b) from ordered pairs carrying
+    the clusters of both ends; a point alone in its cluster scores 0."""
+    per = ordered.groupBy("src", "src_cluster", "dst_cluster").agg(
+        F.sum("distance").alias("_s"), F.count("*").alias("_c"))
+    mean_d = F.col("_s") / F.col("_c")
+    pts = per.groupBy("src").agg(
+        F.max(F.when(F.col("dst_cluster") == F.col("src_cluster"), mean_d)).alias("a"),
+        F.min(F.when(F.col("dst_cluster") != F.col("src_cluster"), mean_d)).alias("b"))
+    s = F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0)).otherwise(
+        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b"))), F.lit(0.0)))
+    return pts.withColumn("s", s)
+
+
+def silhouette_labels(df: DataFrame) -> DataFrame:
+    from noctua.functions.columns import rating
+    return (df.withColumn("quality", rating("score", [(0.5, "good"), (0.3, "moderate")], "poor"))
+            .withColumn("reading", rating("score", [(0.7, "Excellent"), (0.5, "Good"), (0.3, "Moderate"),
+                                                    (0.0, "Weak")], "Poor")))

@@ -15,10 +15,25 @@ from pyspark.sql import functions as F
 from noctua.operators.stats import value_ranks
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, buckets: int = 64) -> DataFrame:
+# Inputs up to this many rows use Spark's exact `percentile`, whose buffer
+# (one per task, holding distinct values) then stays small.
+IN_MEMORY_ROWS = 2_000_000
+
+
+def exact_quantiles(df: DataFrame, value: str, probs, buckets: int = 64,
+                    in_memory_rows: int = IN_MEMORY_ROWS) -> DataFrame:
     """One row with columns q0.. of the exact quantiles (linear interpolation at
-    position p (n - 1) of the sorted non-NULL values); NULL for an empty input."""
+    position p (n - 1) of the sorted non-NULL values); NULL for an empty input.
+
+    The input size is checked first (reading at most in_memory_rows + 1 rows):
+    small inputs use one `percentile` aggregate; larger ones the bucketed rank
+    method, which never holds all values in one task.
+    """
     probs = [float(p) for p in probs]
+    vals = df.where(F.col(value).isNotNull()).select(value)
+    if vals.limit(in_memory_rows + 1).count() <= in_memory_rows:
+        q = vals.agg(F.percentile(value, probs).alias("_q"))
+        return q.select(*[F.col("_q")[j].alias(f"q{j}") for j in range(len(probs))])
     ranks = value_ranks(df.where(F.col(value).isNotNull()), value, buckets)
     n = ranks.agg(F.sum("t").alias("_n"))
     targets = (n.select("_n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "p"))

@@ -11,6 +11,7 @@ from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators.clustering import with_fixed_clusters
 from noctua.operators.quantiles import exact_quantiles
+from noctua.session import materialize
 from noctua.sources.tables import Tables
 
 DEFAULT_AREA = 1
@@ -51,7 +52,7 @@ def integrated_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_A
     t = tables(spark, folder)
     box = box_of(t, area_id)
     pts = P.study_points(t.places, box).withColumn("category_group", category_group("category_name"))
-    return with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value"))
+    return materialize(with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value")))
 
 
 def flag_anomalies(df: DataFrame, threshold: float | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def flag_anomalies(df: DataFrame, threshold: float | None = None) -> DataFrame:
 
 def flagged_points(spark: SparkSession, folder: str, threshold: float | None = None,
                    area_id: int = DEFAULT_AREA, year: int = DEFAULT_YEAR) -> DataFrame:
-    return flag_anomalies(integrated_points(spark, folder, area_id, year), threshold)
+    return materialize(flag_anomalies(integrated_points(spark, folder, area_id, year), threshold))
 
 
 def clustered_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
@@ -83,4 +84,4 @@ def clustered_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_AR
     locations, and each point takes the nearest centre.
     """
     pts = integrated_points(spark, folder, area_id, year)
-    return flag_anomalies(with_fixed_clusters(pts, k))
+    return materialize(flag_anomalies(with_fixed_clusters(pts, k)))

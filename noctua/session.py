@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -73,3 +74,15 @@ def _is_context_subdir(path: str) -> bool:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate table feeds several branches of a plan: the
+    branches read the written rows instead of recomputing (and re-planning)
+    the whole lineage, and a lost executor does not send the job back to
+    the source scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,6 +1,6 @@
 """Jobs with reference SQL, by name, for the comparison tests."""
 
-from noctua.plans import analysis, layers, light, places
+from noctua.plans import analysis, layers, light, places, spatial
 
 JOBS = {
     "bright_place_types": analysis.bright_place_types,
@@ -61,4 +61,8 @@ JOBS = {
     "strongest_correlations": layers.strongest_correlations,
     "cluster_extremes": layers.cluster_extremes,
     "preview_rows": layers.preview_rows,
+    "pairwise_distances": spatial.pairwise_distances,
+    "spatial_weights": spatial.spatial_weights,
+    "morans_i": spatial.morans_i,
+    "silhouette": spatial.silhouette,
 }
