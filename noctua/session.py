@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "noctua",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "noctua",
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory is not None:
+        settings["spark.driver.memory"] = driver_memory
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -76,13 +78,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Write `df` to the shared checkpoint folder and continue from the copy.
+def materialize(df, name: str = "stage"):
+    """Write `df` as Parquet to a new folder under the shared checkpoint root
+    and continue from the written copy.
 
     Used where one intermediate table feeds several branches of a plan: the
-    branches read the written rows instead of recomputing (and re-planning)
-    the whole lineage, and a lost executor does not send the job back to
-    the source scan.
+    branches scan the written columns instead of recomputing (and
+    re-planning) the whole lineage, and a lost executor does not send the job
+    back to the source scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
