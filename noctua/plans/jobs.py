@@ -132,34 +132,35 @@ def key_findings_of(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
     ext = analysis.spatial_extent_of(df)
     corr = S.category_correlation(df).where(F.col("r").isNotNull()) \
         .orderBy(F.abs(F.col("r")).desc(), F.col("category_group")).limit(1)
-    sil = spatial.silhouette_sampled_of(df)
-    rate = analysis.anomaly_rate_of(df)
+    sil = spatial.silhouette_sampled_of(df).select("score", "quality")
+    rate = analysis.anomaly_rate_of(df).select("rate_pct")
+    ext = ext.select("width_km", "height_km")
     base = df.agg(F.count("*").alias("n"), F.countDistinct("category_group").alias("g"),
                   F.avg("luminosity").alias("m"))
     one = base.crossJoin(ext).crossJoin(sil).crossJoin(rate)
     one = one.join(corr.select(F.col("category_group").alias("_cg"), F.col("r").alias("_r")), how="left")
+    def finding(ord_, metric, value, interpretation):
+        if isinstance(interpretation, str):
+            interpretation = F.lit(interpretation)
+        return F.struct(F.lit(ord_).alias("ord"), F.lit(metric).alias("metric"),
+                        value.cast("string").alias("value"), interpretation.alias("interpretation"))
+
     rows = F.array(
-        F.struct(F.lit(1).alias("ord"), F.lit("Total POIs").alias("metric"),
-                 F.format_number(F.col("n"), 0).alias("value"),
-                 F.lit("Points of interest in the study area").alias("interpretation")),
-        F.struct(F.lit(2), F.lit("Categories"), F.col("g").cast("string"),
-                 F.lit("Distinct category groups")),
-        F.struct(F.lit(3), F.lit("Mean Luminosity"), F.format_string("%.2f", F.col("m")),
-                 F.lit("Average night-time radiance at the points")),
-        F.struct(F.lit(4), F.lit("Study Area"),
-                 F.format_string("%.1f x %.1f km", F.col("width_km"), F.col("height_km")),
-                 F.lit("Width and height of the points' bounding box")),
-        F.struct(F.lit(5), F.lit("Strongest Category Correlation"),
-                 F.format_string("%s: %.3f", F.col("_cg"), F.col("_r")),
-                 rating("_r", [(0.5, "Strong luminosity association"), (0.3, "Moderate luminosity association")],
-                        "Weak luminosity association", absolute=True)),
-        F.struct(F.lit(6), F.lit("Clustering Quality"),
-                 F.format_string("%s (%.3f)", F.col("quality"), F.col("score")),
-                 F.lit("Mean silhouette of the clusters")),
-        F.struct(F.lit(7), F.lit("Anomaly Rate"), F.format_string("%.1f%%", F.col("rate_pct")),
-                 rating("rate_pct", [(20.0, "High anomaly rate - diverse patterns"),
-                                     (10.0, "Moderate anomaly rate - some outliers")],
-                        "Low anomaly rate - consistent patterns")))
+        finding(1, "Total POIs", F.format_number(F.col("n"), 0), "Points of interest in the study area"),
+        finding(2, "Categories", F.col("g"), "Distinct category groups"),
+        finding(3, "Mean Luminosity", F.format_string("%.2f", F.col("m")),
+                "Average night-time radiance at the points"),
+        finding(4, "Study Area", F.format_string("%.1f x %.1f km", F.col("width_km"), F.col("height_km")),
+                "Width and height of the points' bounding box"),
+        finding(5, "Strongest Category Correlation", F.format_string("%s: %.3f", F.col("_cg"), F.col("_r")),
+                rating("_r", [(0.5, "Strong luminosity association"), (0.3, "Moderate luminosity association")],
+                       "Weak luminosity association", absolute=True)),
+        finding(6, "Clustering Quality", F.format_string("%s (%.3f)", F.col("quality"), F.col("score")),
+                "Mean silhouette of the clusters"),
+        finding(7, "Anomaly Rate", F.format_string("%.1f%%", F.col("rate_pct")),
+                rating("rate_pct", [(20.0, "High anomaly rate - diverse patterns"),
+                                    (10.0, "Moderate anomaly rate - some outliers")],
+                       "Low anomaly rate - consistent patterns")))
     return one.select(F.explode(rows).alias("r")).select(
         F.col("r.ord").cast("int").alias("ord"), F.col("r.metric").alias("metric"),
         F.col("r.value").alias("value"), F.col("r.interpretation").alias("interpretation"))
