@@ -1,6 +1,6 @@
 """Jobs with reference SQL, by name, for the comparison tests."""
 
-from noctua.plans import analysis, layers, light, places, spatial
+from noctua.plans import analysis, files, jobs, layers, light, places, spatial
 
 JOBS = {
     "bright_place_types": analysis.bright_place_types,
@@ -65,4 +65,14 @@ JOBS = {
     "spatial_weights": spatial.spatial_weights,
     "morans_i": spatial.morans_i,
     "silhouette": spatial.silhouette,
+    "geojson_scan": files.geojson_scan,
+    "geojson_sink": files.geojson_sink,
+    "parquet_sink": files.parquet_sink,
+    "prepare_pois": jobs.prepare_pois,
+    "category_partitioned_sink": files.category_partitioned_sink,
+    "prepare_raster": jobs.prepare_raster,
+    "raster_sink": files.raster_sink,
+    "preprocessing_summary": jobs.preprocessing_summary,
+    "report_json_io": files.report_json_io,
+    "integration_summary": jobs.integration_summary,
 }
