@@ -90,23 +90,29 @@ def lloyd_polish(z: DataFrame, centers, max_rounds: int = 100, z_cols=Z_COLS):
     return cur
 
 
-def kmeans_centers(z: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 300,
-                   z_cols=Z_COLS):
+def kmeans_centers(z: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
+                   z_cols=Z_COLS, tol: float = 1e-6, rows_per_partition: int = 250_000):
     """Best of several seeded MLlib k-means fits (lowest within-cluster cost),
-    polished to a fixed point. Fits run concurrently on the shared session."""
+    polished to an exact fixed point by `lloyd_polish`. The fits run as
+    concurrent jobs on the shared session; the features are cached once."""
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    feats = VectorAssembler(inputCols=list(z_cols), outputCol="features").transform(z.select(*z_cols)).persist()
+    # Partitions sized to the data: many small tasks per iteration would cost
+    # more in scheduling than the distance work they do.
+    n = z.count()
+    parts = max(1, -(-n // rows_per_partition))
+    feats = (VectorAssembler(inputCols=list(z_cols), outputCol="features").transform(z.select(*z_cols))
+             .repartition(parts).persist())
     try:
         def fit(s):
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=0.0, featuresCol="features").fit(feats)
+            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="features").fit(feats)
             summ = model.summary
             return (min(summ.clusterSizes) == 0, summ.trainingCost, s, model.clusterCenters())
 
-        with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, starts)) as pool:
             fits = list(pool.map(fit, range(starts)))
     finally:
         feats.unpersist()
@@ -133,3 +139,50 @@ def silhouette_labels(df: DataFrame) -> DataFrame:
     return (df.withColumn("quality", rating("score", [(0.5, "good"), (0.3, "moderate")], "poor"))
             .withColumn("reading", rating("score", [(0.7, "Excellent"), (0.5, "Good"), (0.3, "Moderate"),
                                                     (0.0, "Weak")], "Poor")))
+
+
+def sampled_cluster_distances(points: DataFrame, sample, z_cols=Z_COLS, chunk: int = 512) -> DataFrame:
+    """Sum and count of distances from each sampled point to the points of
+    every cluster, excluding itself.
+
+    `sample` is a small pandas frame (fsq_id, cluster, z...) of a bounded
+    size; it is broadcast, and each partition of `points` is scored against
+    it with NumPy in Arrow batches, emitting one row per (sample point,
+    cluster). Spark then adds the partial sums across partitions.
+    """
+    import numpy as np
+    import pandas as pd
+
+    spark = points.sparkSession
+    sid = sample["fsq_id"].to_numpy()
+    sx = sample[list(z_cols)].to_numpy(dtype="float64")
+    bc = spark.sparkContext.broadcast((sid, sx))
+    cols = list(z_cols)
+
+    def score(batches):
+        s_ids, s_x = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype="float64")
+            ids = pdf["fsq_id"].to_numpy()
+            cl = pdf["cluster"].to_numpy()
+            clusters = np.unique(cl)
+            out = []
+            for start in range(0, len(s_ids), chunk):
+                part_ids = s_ids[start:start + chunk]
+                diff = s_x[start:start + chunk, None, :] - x[None, :, :]
+                d = np.sqrt((diff * diff).sum(-1))
+                own = part_ids[:, None] == ids[None, :]
+                d[own] = 0.0
+                for k in clusters:
+                    mask = cl == k
+                    cnt = mask.sum() - own[:, mask].sum(1)
+                    out.append(pd.DataFrame({"src": part_ids, "dst_cluster": np.int32(k),
+                                             "_s": d[:, mask].sum(1), "_c": cnt.astype("int64")}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    schema = "src string, dst_cluster int, _s double, _c long"
+    parts = points.select("fsq_id", "cluster", *cols).mapInPandas(score, schema)
+    return parts.groupBy("src", "dst_cluster").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
