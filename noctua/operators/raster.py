@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noctua.functions.columns import light_zone, pixel_value, zone_name
-from noctua.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, region_join
+from noctua.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, local_copy, region_join
 from noctua.operators.places import Box
 
 GRID_COLS = ["west", "north", "dx", "dy", "width", "height", "crs"]
@@ -33,11 +33,24 @@ def cell_row(lat, north, dy):
     return F.floor((north - lat) / dy).cast("int")
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return broadcast_if_small(df, max_rows)[0]
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool | None = None) -> DataFrame:
+    """Broadcast hint for a side known to be small, or after checking its size."""
+    if known_small is None:
+        return broadcast_if_small(df, max_rows)[0]
+    return F.broadcast(df) if known_small else df
 
 
-def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False) -> DataFrame:
+def scene_catalog(tiles: DataFrame, year: int = 2023,
+                  max_scenes: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """The scene set of a year as a small in-memory table when it has at most
+    max_scenes scenes (the usual case: a catalog row per scene); otherwise the
+    distributed rows. Returns the frame and whether it is the small copy."""
+    sc, small = local_copy(tiles.where(F.col("year") == F.lit(int(year))), max_scenes)
+    return scenes(sc, year), small
+
+
+def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False,
+                small: bool | None = None) -> DataFrame:
     """Distinct cells of the scene set with NaN and nodata normalised to NULL.
 
     `scene_set` may carry window bounds (r0, r1, c0, c1); with window=True only
@@ -47,7 +60,7 @@ def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False) -
     join on the same key reuses.
     """
     keep = ["tile_id", "nodata"] + (["r0", "r1", "c0", "c1"] if window else [])
-    joined = pixels.join(small_side(scene_set.select(*keep)), "tile_id")
+    joined = pixels.join(small_side(scene_set.select(*keep), known_small=small), "tile_id")
     if window:
         joined = joined.where(F.col("px_row").between(F.col("r0"), F.col("r1"))
                               & F.col("px_col").between(F.col("c0"), F.col("c1")))
@@ -56,6 +69,12 @@ def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False) -
             .dropDuplicates(["tile_id", "px_row", "px_col"]))
 
 
+def scene_pixels(t, year: int = 2023) -> DataFrame:
+    """Distinct cells of every scene of a year from a table folder `t`."""
+    sc, small = scene_catalog(t.light_tiles, year)
+    return pixel_table(t.light_pixels, sc, small=small)
+
+
 def with_window(scene_set: DataFrame, box: Box, pad: int = 0) -> DataFrame:
     """Whole-cell window of each scene covering the box, cut to the scene.
 
@@ -75,7 +94,7 @@ def with_window(scene_set: DataFrame, box: Box, pad: int = 0) -> DataFrame:
 
 
 def locate(points: DataFrame, scene_set: DataFrame, lat: str = "latitude", lon: str = "longitude",
-           cell_deg: float = 1.0) -> DataFrame:
+           cell_deg: float = 1.0, small: bool | None = None) -> DataFrame:
     """Add tile_id, px_row, px_col of the scene cell holding each point (NULL if none).
 
     c = floor((lon - west) / dx), r = floor((north - lat) / dy), kept when
@@ -95,7 +114,8 @@ def locate(points: DataFrame, scene_set: DataFrame, lat: str = "latitude", lon:
         return (c >= 0) & (c < r("_width")) & (rr >= 0) & (rr < r("_height"))
 
     joined = region_join(points, sc, lat=lat, lon=lon, south="_south", north="_north",
-                         west="_west", east="_east", condition=inside, how="left", cell_deg=cell_deg)
+                         west="_west", east="_east", condition=inside, how="left", cell_deg=cell_deg,
+                         broadcast=small)
     return (joined
             .withColumn("tile_id", F.col("_tile"))
             .withColumn("px_row", cell_row(F.col(lat), F.col("_north"), F.col("_dy")))
@@ -108,7 +128,7 @@ def sample_points(points: DataFrame, pixel_rows: DataFrame) -> DataFrame:
     return points.join(pixel_rows, ["tile_id", "px_row", "px_col"], "left")
 
 
-def clip(scene_set: DataFrame, pixels: DataFrame, box: Box) -> DataFrame:
+def clip(scene_set: DataFrame, pixels: DataFrame, box: Box, small: bool | None = None) -> DataFrame:
     """Cells of each scene's window; value NULL where the cell centre lies outside the box.
 
     Raises when the box meets no scene.
@@ -116,8 +136,8 @@ def clip(scene_set: DataFrame, pixels: DataFrame, box: Box) -> DataFrame:
     win = with_window(scene_set, box)
     if win.limit(1).count() == 0:
         raise ValueError("the study box does not meet any scene of the set")
-    cells = pixel_table(pixels, win, window=True)
-    g = small_side(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0"))
+    cells = pixel_table(pixels, win, window=True, small=small)
+    g = small_side(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0"), known_small=small)
     cx = F.col("west") + (F.col("px_col") + F.lit(0.5)) * F.col("dx")
     cy = F.col("north") - (F.col("px_row") + F.lit(0.5)) * F.col("dy")
     inside = box.contains(cy, cx)

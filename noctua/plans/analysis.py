@@ -10,7 +10,7 @@ from noctua.functions.columns import (HIGH_NON_COMMERCIAL, KM_PER_DEGREE, LOW_CO
 from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators import stats as S
-from noctua.operators.joins import region_join
+from noctua.operators.joins import local_copy, region_join
 from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, clustered_points, flagged_points,
                                  integrated_points, study_points, tables, with_luminosity)
 
@@ -19,7 +19,7 @@ def bright_place_types(spark: SparkSession, folder: str, area_id: int = DEFAULT_
                        year: int = DEFAULT_YEAR) -> DataFrame:
     """Which kinds of places stand in the brightest parts: count, mean and
     exact median luminosity per category group of the study points."""
-    pts = integrated_points(spark, folder, area_id, year)
+    pts = integrated_points(spark, folder, area_id, year, shared=False)
     return (pts.groupBy("category_group")
             .agg(F.count("*").alias("n"),
                  F.avg("luminosity").alias("mean_luminosity"),
@@ -30,7 +30,7 @@ def category_luminosity(spark: SparkSession, folder: str, level: str = "group")
     """Count, mean and exact median luminosity per category group ('group') or
     per stored category name ('name'; null is its own category)."""
     col = {"group": "category_group", "name": "category_name"}[level]
-    pts = integrated_points(spark, folder)
+    pts = integrated_points(spark, folder, shared=False)
     return (S.group_luminosity(pts, col)
             .select(F.lit(level).alias("level"), F.col(col).alias("category"),
                     "n", "mean_luminosity", "median_luminosity"))
@@ -38,7 +38,7 @@ def category_luminosity(spark: SparkSession, folder: str, level: str = "group")
 
 def luminosity_describe(spark: SparkSession, folder: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of luminosity."""
-    return S.describe(integrated_points(spark, folder), "luminosity")
+    return S.describe(integrated_points(spark, folder, shared=False), "luminosity")
 
 
 def poi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def luminosity_histogram(spark: SparkSession, folder: str, source: str = "points
         k = bins or 30
     elif source == "pixels":
         t = tables(spark, folder)
-        vals = R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, year)).select(F.col("value").alias("v"))
+        vals = R.scene_pixels(t, year).select(F.col("value").alias("v"))
         k = bins or 50
     else:
         raise ValueError("source must be 'points' or 'pixels'")
@@ -178,7 +178,7 @@ def category_violin(spark: SparkSession, folder: str) -> DataFrame:
 
 def zero_luminosity(spark: SparkSession, folder: str) -> DataFrame:
     """Points with luminosity exactly 0, and those among all without a valid pixel."""
-    df = integrated_points(spark, folder)
+    df = integrated_points(spark, folder, shared=False)
     a = df.agg(F.count_if(F.col("luminosity") == 0).alias("n_zero"),
                F.count_if(F.col("value").isNull()).alias("n_no_pixel"),
                F.count("*").alias("n_total"))
@@ -202,7 +202,7 @@ def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
 
 def longitude_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line and Pearson r of luminosity on longitude."""
-    return S.linear_trend(integrated_points(spark, folder), "longitude", "luminosity")
+    return S.linear_trend(integrated_points(spark, folder, shared=False), "longitude", "luminosity")
 
 
 def centroid_distance_of(df: DataFrame) -> DataFrame:
@@ -252,9 +252,11 @@ def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAU
         return (p("latitude") >= r("_s")) & (p("latitude") <= r("_n")) & \
                (p("longitude") >= r("_w")) & (p("longitude") <= r("_e"))
 
+    areas, small = local_copy(areas)
     hits = region_join(pts.select("fsq_id", "latitude", "longitude", "category_group"), areas,
                        lat="latitude", lon="longitude", south="_s", north="_n", west="_w", east="_e",
-                       condition=inside).select("fsq_id", "latitude", "longitude", "category_group", "area_id")
+                       condition=inside, broadcast=small).select("fsq_id", "latitude", "longitude",
+                                                                 "category_group", "area_id")
     lit = with_luminosity(hits, t, None, year)
     return lit.groupBy("area_id", "category_group").agg(
         F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),

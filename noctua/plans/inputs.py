@@ -36,23 +36,28 @@ def with_luminosity(points: DataFrame, t: Tables, box: P.Box | None, year: int =
     """Locate each point's pixel and attach `value` (NULL when missing, NaN or
     nodata) and `luminosity` (value, or 0). With a box, only pixels of the
     box's window (padded by one cell) are read and shuffled."""
-    scene_set = R.scenes(t.light_tiles, year)
-    located = R.locate(points, scene_set)
+    scene_set, small = R.scene_catalog(t.light_tiles, year)
+    located = R.locate(points, scene_set, small=small)
     if box is not None:
-        pix = R.pixel_table(t.light_pixels, R.with_window(scene_set, box, pad=1), window=True)
+        pix = R.pixel_table(t.light_pixels, R.with_window(scene_set, box, pad=1), window=True, small=small)
     else:
-        pix = R.pixel_table(t.light_pixels, scene_set)
+        pix = R.pixel_table(t.light_pixels, scene_set, small=small)
     return (R.sample_points(located, pix)
             .withColumn("luminosity", F.coalesce(F.col("value"), F.lit(0.0))))
 
 
 def integrated_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
-                      year: int = DEFAULT_YEAR) -> DataFrame:
-    """Study points with category_group, pixel key, value, luminosity and zone."""
+                      year: int = DEFAULT_YEAR, shared: bool = True) -> DataFrame:
+    """Study points with category_group, pixel key, value, luminosity and zone.
+
+    With shared=True (for jobs that read the points more than once) the
+    result is written once under the checkpoint folder and read back.
+    """
     t = tables(spark, folder)
     box = box_of(t, area_id)
     pts = P.study_points(t.places, box).withColumn("category_group", category_group("category_name"))
-    return materialize(with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value")))
+    out = with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value"))
+    return materialize(out, "integrated_points") if shared else out
 
 
 def flag_anomalies(df: DataFrame, threshold: float | None = None) -> DataFrame:

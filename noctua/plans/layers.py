@@ -37,7 +37,7 @@ def hotspots(spark: SparkSession, folder: str, q: float = 0.8) -> DataFrame:
 
 def heatmap_points(spark: SparkSession, folder: str) -> DataFrame:
     """(lat, lon, weight) of points with positive light, for a heat layer."""
-    return (integrated_points(spark, folder).where(F.col("luminosity") > 0)
+    return (integrated_points(spark, folder, shared=False).where(F.col("luminosity") > 0)
             .select("fsq_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
                     F.col("luminosity").alias("weight")))
 
@@ -56,7 +56,7 @@ def marker_layer(spark: SparkSession, folder: str, mode: str = "category") -> Da
 
 def category_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """A 0/1 indicator column per category group beside luminosity."""
-    df = L.one_hot(integrated_points(spark, folder))
+    df = L.one_hot(integrated_points(spark, folder, shared=False))
     return df.select("fsq_id", "luminosity", *[indicator_name(g) for g in ALL_GROUPS])
 
 
@@ -139,6 +139,6 @@ def bounded_sample(spark: SparkSession, folder: str, n: int = 500, seed: int = 4
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n integrated points with the smallest fsq_id."""
-    top = integrated_points(spark, folder).select("fsq_id", "name", "category_group", "luminosity") \
+    top = integrated_points(spark, folder, shared=False).select("fsq_id", "name", "category_group", "luminosity") \
         .orderBy("fsq_id").limit(int(n))
     return _ranked(top, F.col("fsq_id")).select("rank", "fsq_id", "name", "category_group", "luminosity")

@@ -18,15 +18,16 @@ RASTER_PROBS = (("median", 0.5), ("p10", 0.1), ("p25", 0.25), ("p75", 0.75),
 def raster_scan(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per distinct cell of the year's scenes, NaN and nodata as NULL, grid spec kept."""
     t = tables(spark, folder)
-    sc = R.scenes(t.light_tiles, year)
-    cells = R.pixel_table(t.light_pixels, sc)
+    sc, small = R.scene_catalog(t.light_tiles, year)
+    cells = R.pixel_table(t.light_pixels, sc, small=small)
     grid = sc.select("tile_id", *R.GRID_COLS)
-    return cells.join(R.small_side(grid), "tile_id")
+    return cells.join(R.small_side(grid, known_small=small), "tile_id")
 
 
 def clipped(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA, year: int = DEFAULT_YEAR) -> DataFrame:
     t = tables(spark, folder)
-    return R.clip(R.scenes(t.light_tiles, year), t.light_pixels, box_of(t, area_id))
+    sc, small = R.scene_catalog(t.light_tiles, year)
+    return R.clip(sc, t.light_pixels, box_of(t, area_id), small=small)
 
 
 def raster_clip(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
@@ -40,7 +41,7 @@ def raster_clip(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
 def luminosity_zones(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Light zone 1..5 of every distinct cell of the year (0 for NULL)."""
     t = tables(spark, folder)
-    cells = R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, year))
+    cells = R.scene_pixels(t, year)
     return R.zones(cells)
 
 
@@ -71,7 +72,7 @@ def raster_stats_approx(spark: SparkSession, folder: str, year: int = DEFAULT_YE
     """Statistics of all valid pixels of a year; quantiles from a sketch whose
     rank error is at most 0.0001 n (accuracy 10000)."""
     t = tables(spark, folder)
-    cells = R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, year))
+    cells = R.scene_pixels(t, year)
     s = value_stats(cells, exact=False)
     return s.select("count", "min", "max", "mean", "std", "sum", "median",
                     "p10", "p25", "p75", "p90", "p95", "p99")
@@ -81,7 +82,7 @@ def raster_quality(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -
     """Per scene: cells, valid cells, coverage, value statistics and counts of
     zero, negative and above-100 values."""
     t = tables(spark, folder)
-    cells = R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, year))
+    cells = R.scene_pixels(t, year)
     v = F.col("value")
     return (cells.groupBy("tile_id")
             .agg(F.count("*").alias("total"), F.count(v).alias("valid"),
@@ -126,7 +127,7 @@ def raster_sample_raw(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
 
 def raster_sample_filled(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Luminosity of each study point: its pixel value, or 0."""
-    return integrated_points(spark, folder, year=year).select("fsq_id", "category_name", "luminosity")
+    return integrated_points(spark, folder, year=year, shared=False).select("fsq_id", "category_name", "luminosity")
 
 
 def category_presence_grid(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
@@ -134,10 +135,11 @@ def category_presence_grid(spark: SparkSession, folder: str, area_id: int = DEFA
     """Points burnt into the window's cells, one layer per category group:
     presence (always 1) and point count per occupied cell."""
     t = tables(spark, folder)
-    win = R.with_window(R.scenes(t.light_tiles, year), box_of(t, area_id)).select("tile_id", "r0", "r1", "c0", "c1")
+    sc, small = R.scene_catalog(t.light_tiles, year)
+    win = R.with_window(sc, box_of(t, area_id)).select("tile_id", "r0", "r1", "c0", "c1")
     pts = integrated_points(spark, folder, area_id, year).where(F.col("tile_id").isNotNull())
     inside = F.col("px_row").between(F.col("r0"), F.col("r1")) & F.col("px_col").between(F.col("c0"), F.col("c1"))
-    return (pts.join(R.small_side(win), "tile_id").where(inside)
+    return (pts.join(R.small_side(win, known_small=small), "tile_id").where(inside)
             .groupBy("category_group", "tile_id", "px_row", "px_col")
             .agg(F.count("*").alias("poi_count"))
             .select("category_group", "tile_id", "px_row", "px_col", F.lit(1).alias("present"), "poi_count"))
