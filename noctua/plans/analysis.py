@@ -11,7 +11,7 @@ from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators import stats as S
 from noctua.operators.joins import local_copy, region_join
-from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, clustered_points, flagged_points,
+from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, box_of, clustered_points, flagged_points,
                                  integrated_points, study_points, tables, with_luminosity)
 
 
@@ -261,3 +261,34 @@ def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAU
     return lit.groupBy("area_id", "category_group").agg(
         F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
         F.median("luminosity").alias("median_luminosity"))
+
+
+def locality_light_profile(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
+                           year: int = DEFAULT_YEAR) -> DataFrame:
+    """Brightest neighbourhoods: per locality of the study points, the count,
+    mean and exact median luminosity and the share of points in the two
+    brightest zones (4 and 5). Null localities form their own row."""
+    pts = integrated_points(spark, folder, area_id, year, shared=False)
+    return pts.groupBy("locality").agg(
+        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
+        F.median("luminosity").alias("median_luminosity"),
+        S.pct(F.count_if(F.col("zone") >= 4), F.count("*")).alias("bright_pct"))
+
+
+def category_light_change(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
+                          before: int = 2022, after: int = 2023) -> DataFrame:
+    """Change of light between two scene years at the same study points, per
+    category group: mean luminosity in each year, the difference, and how
+    many points became brighter or darker."""
+    t = tables(spark, folder)
+    box = box_of(t, area_id)
+    pts = P.study_points(t.places, box).withColumn("category_group", category_group("category_name")) \
+        .select("fsq_id", "latitude", "longitude", "category_group")
+    a = with_luminosity(pts, t, box, before).select("fsq_id", "category_group", F.col("luminosity").alias("_a"))
+    b = with_luminosity(pts, t, box, after).select("fsq_id", F.col("luminosity").alias("_b"))
+    both = a.join(b, "fsq_id")
+    return both.groupBy("category_group").agg(
+        F.count("*").alias("n"), F.avg("_a").alias("mean_before"), F.avg("_b").alias("mean_after"),
+        (F.avg("_b") - F.avg("_a")).alias("mean_change"),
+        F.count_if(F.col("_b") > F.col("_a")).alias("n_brighter"),
+        F.count_if(F.col("_b") < F.col("_a")).alias("n_darker"))

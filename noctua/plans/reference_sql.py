@@ -21,8 +21,11 @@ def available() -> list[str]:
 
 
 def reference_sql(job: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{PREFIX}.sql")) as fh:
-        prefix = fh.read()
     with open(os.path.join(SQL_DIR, f"{job}.sql")) as fh:
-        body = fh.read()
-    return prefix + body
+        return reference_sql_with(fh.read())
+
+
+def reference_sql_with(body: str) -> str:
+    """A final SELECT (or further CTEs and a SELECT) after the shared inputs."""
+    with open(os.path.join(SQL_DIR, f"{PREFIX}.sql")) as fh:
+        return fh.read() + body

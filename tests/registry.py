@@ -75,4 +75,6 @@ JOBS = {
     "preprocessing_summary": jobs.preprocessing_summary,
     "report_json_io": files.report_json_io,
     "integration_summary": jobs.integration_summary,
+    "locality_light_profile": analysis.locality_light_profile,
+    "category_light_change": analysis.category_light_change,
 }
