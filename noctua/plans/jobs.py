@@ -22,20 +22,19 @@ from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, clustered_points, f
                                  integrated_points)
 from noctua.plans.places import null_profile_of, prepared_points
 from noctua.session import materialize, run_folder
+from noctua.sources import fs
 from noctua.sources.geojson import write_geojson
 from noctua.sources.reports import write_csv, write_json_document
 
 STAGE_DONE = "_STAGE_DONE"
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, STAGE_DONE))
+def _done(spark: SparkSession, path: str) -> bool:
+    return fs.exists(spark, os.path.join(path, STAGE_DONE))
 
 
-def _mark(path: str, info: dict) -> None:
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, STAGE_DONE), "w") as fh:
-        json.dump(info, fh)
+def _mark(spark: SparkSession, path: str, info: dict) -> None:
+    fs.write_text(spark, os.path.join(path, STAGE_DONE), json.dumps(info))
 
 
 def prepare_pois(spark: SparkSession, folder: str, out: str | None = None,
@@ -239,13 +238,12 @@ def full_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFr
     report = []
     for name, run in stages:
         path = os.path.join(out, name)
-        if _done(path):
-            with open(os.path.join(path, STAGE_DONE)) as fh:
-                info = json.load(fh)
+        if _done(spark, path):
+            info = json.loads(fs.read_text(spark, os.path.join(path, STAGE_DONE)))
             report.append((name, "resumed", path, int(info["rows"])))
             continue
         n = run(path).count()
-        _mark(path, {"rows": n})
+        _mark(spark, path, {"rows": n})
         report.append((name, "completed", path, n))
     rep = spark.createDataFrame(report, "stage string, status string, path string, rows long")
     write_json_document(rep.agg(F.collect_list(F.struct(*rep.columns)).alias("stages")),

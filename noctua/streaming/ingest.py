@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from noctua.sources import fs
 from noctua.sources.tables import PLACE_COLUMNS, PLACES_SCHEMA
 
 DEFAULT_BUCKETS = 64
@@ -44,11 +45,9 @@ def latest_rows(df: DataFrame) -> DataFrame:
 def _manifest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """(bucket, version) of the newest complete manifest, optionally older than a batch."""
     root = os.path.join(table, "manifest")
-    if not os.path.isdir(root):
-        return None
     done = []
-    for name in os.listdir(root):
-        if name.startswith("batch=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for name in fs.list_names(spark, root):
+        if name.startswith("batch=") and fs.exists(spark, os.path.join(root, name, "_SUCCESS")):
             b = int(name.split("=", 1)[1])
             if before is None or b < before:
                 done.append(b)
@@ -64,7 +63,7 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     if man is None:
         return empty
     paths = [os.path.join(table, "data", f"v={r.version}", f"bucket={r.bucket}") for r in man.collect()]
-    paths = [p for p in paths if os.path.isdir(p)]
+    paths = [p for p in paths if fs.exists(spark, p)]
     if not paths:
         return empty
     return spark.read.schema(PLACES_SCHEMA).parquet(*paths).select(*PLACE_COLUMNS)
@@ -81,7 +80,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFA
         prev_map = {} if prev is None else {r.bucket: r.version for r in prev.collect()}
         old_paths = [os.path.join(table, "data", f"v={prev_map[b]}", f"bucket={b}")
                      for b in touched if b in prev_map]
-        old_paths = [p for p in old_paths if os.path.isdir(p)]
+        old_paths = [p for p in old_paths if fs.exists(spark, p)]
         merged = rows.drop("bucket")
         if old_paths:
             old = spark.read.schema(PLACES_SCHEMA).parquet(*old_paths).select(*PLACE_COLUMNS)

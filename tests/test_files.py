@@ -86,3 +86,17 @@ def test_stream_ingest_out_of_order_with_restart(spark, tmp_path):
     batch = spark.createDataFrame(newer + older, PLACES_SCHEMA)
     assert sorted(tuple(r) for r in latest_rows(batch).collect()) == \
         sorted(tuple(r) for r in current_table(spark, table).select(*PLACE_COLUMNS).collect())
+
+
+def test_full_run_resumes_finished_stages(spark, data_root, tmp_path):
+    from noctua.plans.jobs import full_run
+    folder = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "run")
+    first = {r.stage: r for r in full_run(spark, folder, out).collect()}
+    assert all(r.status == "completed" for r in first.values())
+    # A stop after some stages: drop the marker of the last one and rerun.
+    os.remove(os.path.join(out, "key_findings", "_STAGE_DONE"))
+    second = {r.stage: r for r in full_run(spark, folder, out).collect()}
+    assert second["key_findings"].status == "completed"
+    assert all(second[s].status == "resumed" for s in second if s != "key_findings")
+    assert {s: r.rows for s, r in first.items()} == {s: r.rows for s, r in second.items()}
