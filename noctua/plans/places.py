@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from noctua.functions.columns import EARTH_RADIUS_M, category_group, is_valid_point
+from noctua.functions.columns import EARTH_RADIUS_M, category_group
 from noctua.operators import places as P
-from noctua.plans.inputs import DEFAULT_AREA, box_of, study_points, tables
+from noctua.plans.inputs import DEFAULT_AREA, study_points, tables
 from noctua.session import run_folder
 from noctua.sources.tables import PLACE_COLUMNS, read_places, table_path
 

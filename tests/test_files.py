@@ -3,9 +3,7 @@
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from noctua.sources.geojson import read_geojson, write_geojson

@@ -5,12 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from noctua.operators import spatial as SP
 from noctua.operators import stats as S
-from noctua.operators.clustering import (Z_COLS, centers_frame, kmeans_centers, nearest_center,
-                                         silhouette_rows)
+from noctua.operators.clustering import Z_COLS, centers_frame, kmeans_centers, nearest_center
 from noctua.operators.quantiles import exact_quantiles
 from noctua.plans.layers import sample_points
 from noctua.plans.spatial import morans_i_of, silhouette_of
