@@ -6,7 +6,7 @@ import pytest
 
 from noctua.plans import analysis, layers, light, places
 from noctua.sources.tables import MissingColumnError, read_places
-from oracle import assert_same, run_sql
+from duck_compare import assert_same, run_sql
 from noctua.plans.reference_sql import reference_sql
 from registry import JOBS
 from world import write_world

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from noctua.plans.reference_sql import available, reference_sql
-from oracle import assert_same, run_sql
+from duck_compare import assert_same, run_sql
 from registry import JOBS
 
 # All-pairs jobs grow quadratically; they are compared on the smallest tables.
