@@ -47,8 +47,11 @@ def current_places(places: DataFrame, where: Column | None = None) -> DataFrame:
     latest = places.groupBy("fsq_id").agg(F.max("dt").alias("dt"))
     rows = places if where is None else places.where(where)
     cols = rows.columns
-    merged = rows.join(latest, ["fsq_id", "dt"], "left_semi")
-    return merged.dropDuplicates(["fsq_id", "dt"]).select(*cols)
+    # Copies collapse in a map-side partial aggregate first, so a place with
+    # very many repeated rows sends one row per task through the shuffle; the
+    # semi-join then reuses the (fsq_id, dt) partitioning.
+    unique = rows.dropDuplicates(["fsq_id", "dt"])
+    return unique.join(latest, ["fsq_id", "dt"], "left_semi").select(*cols)
 
 
 def study_points(places: DataFrame, box: Box) -> DataFrame:

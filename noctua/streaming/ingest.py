@@ -38,8 +38,8 @@ def _bucket(buckets: int):
 
 def latest_rows(df: DataFrame) -> DataFrame:
     """One row per fsq_id from its greatest dt; exact repeats collapse."""
-    latest = df.groupBy("fsq_id").agg(F.max("dt").alias("dt"))
-    return df.join(latest, ["fsq_id", "dt"], "left_semi").dropDuplicates(["fsq_id", "dt"]).select(*df.columns)
+    from noctua.operators.places import current_places
+    return current_places(df)
 
 
 def _manifest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
