@@ -241,8 +241,8 @@ def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAU
     """Count, mean and median luminosity per category group for every study area.
 
     Valid current places are matched to every box holding them with a
-    bucketed join against the (small, size-checked) area table, then sampled
-    once against the whole scene set."""
+    bucketed join against the (small, size-checked) area table; only the
+    pixels of the areas' windows are joined to them."""
     t = tables(spark, folder)
     pts = P.valid_current_places(t.places).withColumn("category_group", category_group("category_name"))
     areas = t.study_areas.select(F.col("area_id"), F.col("south").alias("_s"), F.col("north").alias("_n"),
@@ -257,7 +257,8 @@ def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAU
                        lat="latitude", lon="longitude", south="_s", north="_n", west="_w", east="_e",
                        condition=inside, broadcast=small).select("fsq_id", "latitude", "longitude",
                                                                  "category_group", "area_id")
-    lit = with_luminosity(hits, t, None, year)
+    boxes = [P.Box(r["_s"], r["_n"], r["_w"], r["_e"]) for r in areas.collect()] if small else None
+    lit = with_luminosity(hits, t, boxes, year)
     return lit.groupBy("area_id", "category_group").agg(
         F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
         F.median("luminosity").alias("median_luminosity"))

@@ -32,14 +32,19 @@ def study_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA)
     return P.study_points(t.places, box_of(t, area_id))
 
 
-def with_luminosity(points: DataFrame, t: Tables, box: P.Box | None, year: int = DEFAULT_YEAR) -> DataFrame:
+def with_luminosity(points: DataFrame, t: Tables, box, year: int = DEFAULT_YEAR) -> DataFrame:
     """Locate each point's pixel and attach `value` (NULL when missing, NaN or
-    nodata) and `luminosity` (value, or 0). With a box, only pixels of the
-    box's window (padded by one cell) are read and shuffled."""
+    nodata) and `luminosity` (value, or 0). With a box (or a list of boxes),
+    only pixels of the boxes' windows (padded by one cell) are read and
+    shuffled."""
     scene_set, small = R.scene_catalog(t.light_tiles, year)
     located = R.locate(points, scene_set, small=small)
     if box is not None:
-        pix = R.pixel_table(t.light_pixels, R.with_window(scene_set, box, pad=1), window=True, small=small)
+        boxes = box if isinstance(box, (list, tuple)) else [box]
+        windows = R.with_window(scene_set, boxes[0], pad=1)
+        for b in boxes[1:]:
+            windows = windows.unionByName(R.with_window(scene_set, b, pad=1))
+        pix = R.pixel_table(t.light_pixels, windows, window=True, small=small)
     else:
         pix = R.pixel_table(t.light_pixels, scene_set, small=small)
     return (R.sample_points(located, pix)
