@@ -60,6 +60,8 @@ def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False,
     join on the same key reuses.
     """
     keep = ["tile_id", "nodata"] + (["r0", "r1", "c0", "c1"] if window else [])
+    if window and small:
+        pixels = pixels.where(window_predicate(scene_set))
     joined = pixels.join(small_side(scene_set.select(*keep), known_small=small), "tile_id")
     if window:
         joined = joined.where(F.col("px_row").between(F.col("r0"), F.col("r1"))
@@ -69,6 +71,26 @@ def pixel_table(pixels: DataFrame, scene_set: DataFrame, window: bool = False,
             .dropDuplicates(["tile_id", "px_row", "px_col"]))
 
 
+# Beyond this many windows the literal scan filter is left to the join alone.
+MAX_LITERAL_WINDOWS = 1000
+
+
+def window_predicate(windows: DataFrame):
+    """Literal filter (tile, row range, column range) of a few windows held in
+    memory, so that the Parquet scan of the pixels can skip row groups outside
+    them instead of reading the whole raster."""
+    rows = windows.select("tile_id", "r0", "r1", "c0", "c1").limit(MAX_LITERAL_WINDOWS + 1).collect()
+    if not rows or len(rows) > MAX_LITERAL_WINDOWS:
+        return F.lit(True) if rows else F.lit(False)
+    pred = None
+    for r in rows:
+        one = ((F.col("tile_id") == F.lit(int(r.tile_id)))
+               & F.col("px_row").between(int(r.r0), int(r.r1))
+               & F.col("px_col").between(int(r.c0), int(r.c1)))
+        pred = one if pred is None else pred | one
+    return pred
+
+
 def scene_pixels(t, year: int = 2023) -> DataFrame:
     """Distinct cells of every scene of a year from a table folder `t`."""
     sc, small = scene_catalog(t.light_tiles, year)
