@@ -145,7 +145,7 @@ def key_findings_of(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
                         value.cast("string").alias("value"), interpretation.alias("interpretation"))
 
     rows = F.array(
-        finding(1, "Total POIs", F.format_number(F.col("n"), 0), "Points of interest in the study area"),
+        finding(1, "Total POIs", F.col("n"), "Points of interest in the study area"),
         finding(2, "Categories", F.col("g"), "Distinct category groups"),
         finding(3, "Mean Luminosity", F.format_string("%.2f", F.col("m")),
                 "Average night-time radiance at the points"),
