@@ -112,3 +112,21 @@ def test_anomaly_threshold_ties(spark, world):
 def test_histogram_counts_sum(spark, world):
     h = analysis.luminosity_histogram(spark, world, source="pixels", bins=7).collect()
     assert len(h) == 7 and sum(r["count"] for r in h) == 15   # 16 cells, only the NaN one dropped
+
+
+def test_shuffled_scene_lookup_equals_broadcast(spark, world):
+    """The large-catalog path (no broadcast, many grid buckets) finds the same
+    cells as the small-catalog path."""
+    from noctua.operators import raster as R
+    from noctua.sources.tables import Tables
+    t = Tables(spark, world)
+    pts = places.bbox_filter(spark, world, area_id=1)
+    sc, small = R.scene_catalog(t.light_tiles, 2023)
+    fast = {tuple(r) for r in R.locate(pts, sc, small=True).select("fsq_id", "tile_id", "px_row", "px_col").collect()}
+    slow = {tuple(r) for r in R.locate(pts, R.scenes(t.light_tiles, 2023), cell_deg=0.3, small=False)
+            .select("fsq_id", "tile_id", "px_row", "px_col").collect()}
+    assert fast == slow and len(fast) == pts.count()
+    a = {tuple(r) for r in R.pixel_table(t.light_pixels, sc, small=True).collect()}
+    b = {tuple(r) for r in R.pixel_table(t.light_pixels, R.scenes(t.light_tiles, 2023), small=False).collect()}
+    assert len(a) == 16 and len({k[:3] for k in a}) == 16
+    assert {k[:3] for k in a} == {k[:3] for k in b}
