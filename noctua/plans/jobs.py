@@ -57,7 +57,8 @@ def prepare_raster(spark: SparkSession, folder: str, out: str | None = None, are
     Fails when the box meets no scene."""
     from noctua.functions.columns import light_zone
     out = out or run_folder(spark, "prepare_raster")
-    raster_export(spark, folder, os.path.join(out, "tiles"), area_id, year)
+    raster_export(spark, folder, os.path.join(out, "clipped"), area_id, year,
+                  zones_out=os.path.join(out, "zones"))
     write_json_document(light.raster_stats(spark, folder, area_id, year), os.path.join(out, "raster_stats"))
     clip = light.clipped(spark, folder, area_id, year)
     return clip.select("tile_id", "px_row", "px_col", "value", light_zone("value").alias("zone"))

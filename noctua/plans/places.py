@@ -76,10 +76,14 @@ def crs_align(spark: SparkSession, folder: str, target: str = "EPSG:3857") -> Da
     return to_crs(pts, target)
 
 
-def invalid_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Current places whose coordinates are missing or out of range, with a reason."""
+def invalid_places(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current places whose coordinates are missing or out of range, with a
+    reason, written to a quarantine folder apart from the prepared points and
+    returned as read back."""
     bad = P.invalid_places(tables(spark, folder).places)
-    return bad.select("fsq_id", "name", "latitude", "longitude", "dt", "reason")
+    out = out or run_folder(spark, "quarantine")
+    bad.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("fsq_id", "name", "latitude", "longitude", "dt", "reason")
 
 
 def duplicate_locations(spark: SparkSession, folder: str) -> DataFrame:
