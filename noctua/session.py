@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from noctua.sources import fs
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -45,37 +47,33 @@ def build_session(master: str = "local[*]", app_name: str = "noctua",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder named by spark.checkpoint.dir, with its scheme.
 
     Jobs write intermediate tables and their outputs below it so that every
-    executor sees them. Only when the session names no such folder (a local
-    run or a test) is a fresh temporary folder taken and registered.
+    executor sees them. A session that names no such folder gets a fresh
+    temporary one, but only when it runs on this machine alone: on a cluster
+    each executor would write to its own disk, so that raises.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            base = tempfile.mkdtemp(prefix="noctua-")
-        sc.setCheckpointDir(base)
-    # SparkContext appends a random subfolder; write beside it, in the root.
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.dirname(base.rstrip("/")) if _is_context_subdir(base) else base
-
-
-def _is_context_subdir(path: str) -> bool:
-    leaf = os.path.basename(path.rstrip("/"))
-    try:
-        uuid.UUID(leaf)
-        return True
-    except ValueError:
-        return False
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if current := sc.getCheckpointDir():
+        # The context keeps its own files in a subfolder of the folder it was given.
+        return current.rstrip("/").rpartition("/")[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    root = tempfile.mkdtemp(prefix="noctua-")
+    sc.setCheckpointDir(root)
+    return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_scratch: list[str] = []
 
 
 def materialize(df, name: str = "stage"):
@@ -85,9 +83,24 @@ def materialize(df, name: str = "stage"):
     Used where one intermediate table feeds several branches of a plan: the
     branches scan the written columns instead of recomputing (and
     re-planning) the whole lineage, and a lost executor does not send the job
-    back to the source scan.
+    back to the source scan. The folder is deleted by drop_scratch, which
+    also runs when Python exits.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if not _scratch:
+        atexit.register(drop_scratch)
+    _scratch.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def drop_scratch() -> None:
+    """Delete the intermediate tables that materialize wrote in this process.
+
+    Call it once the results that read them are written or collected."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return
+    while _scratch:
+        fs.delete(spark, _scratch.pop())

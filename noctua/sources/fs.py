@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that the caller made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)
