@@ -67,6 +67,19 @@ class Grams:
         self.distinct = [np.unique(c) for c in self.codes]
 
 
+def _packed(n: int, codes: np.ndarray) -> bytes:
+    """Words travel as 8 bytes. Longer n-grams travel as 6: with the leading bits that
+    their part stands for, two of them are taken for one less than once in 10^14 pairs."""
+    return codes.tobytes() if n == 1 else codes.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(n: int, packed: bytes) -> np.ndarray:
+    if n == 1:
+        return np.frombuffer(packed, np.uint64)
+    short = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+
+
 def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
     """A block's distinct n-grams and how often its training texts hold each, cut
     by their leading bits."""
@@ -79,7 +92,7 @@ def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
         counts[np.searchsorted(distinct, seen)] = times
         parts = (distinct >> np.uint64(shift)).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-        out += [(n, int(parts[a]), distinct[a:b].tobytes(), counts[a:b].tobytes())
+        out += [(n, int(parts[a]), _packed(n, distinct[a:b]), counts[a:b].tobytes())
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     n, part, codes, counts = zip(*out, strict=True)
     return pa.table({"n": pa.array(n, pa.int32()), "part": pa.array(part, pa.int64()),
@@ -88,7 +101,7 @@ def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
 
 def _totals(table: pa.Table) -> pa.Table:
     """Counts over all blocks for one part, returned to each block in its own order."""
-    codes = [np.frombuffer(x.as_py(), np.uint64) for x in table["codes"]]
+    codes = [_unpacked(table["n"][0].as_py(), x.as_py()) for x in table["codes"]]
     counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]])
     distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
