@@ -15,16 +15,16 @@ _LONG_GAP = re.compile(r" \s")
 
 
 class _Pieces(dict):
-    """Ids of prefix + word as bytes. Holds at most two generations of `limit` words."""
+    """Ids of words as bytes. Holds at most two generations of `limit` words."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str, limit: int):
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.encode, self.prefix, self.limit, self.older = encode, prefix, limit, {}
+        self.encode, self.limit, self.older = encode, limit, {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.pop(word, None)
         if ids is None:
-            ids = self.encode(self.prefix + word)
+            ids = self.encode(word)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -39,9 +39,20 @@ class PieceCache:
     strings may hold spaces of their own.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], special: tuple[str, ...] = (), limit: int = 300_000):
+    def __init__(self, encode: Callable[[str], bytes], special: tuple[str, ...] = (), limit: int = 250_000):
         self.encode, self.special = encode, special
-        self.first, self.spaced = _Pieces(encode, "", limit // 4), _Pieces(encode, " ", limit)
+        self.first = _Pieces(lambda word: self._new(word, "", self.first), limit)
+        self.spaced = _Pieces(lambda word: self._new(word, " ", self.spaced), limit)
+
+    def _new(self, word: str, before: str, known: _Pieces) -> bytes:
+        """Encode a new word through parts that are more likely to be known: a line
+        break between words and a mark after letters always stand alone."""
+        head, line, tail = word.partition("\n")
+        if line and head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return known[head] + self.first[line] + self.first[tail]
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return known[word[:-1]] + self.first[word[-1]]
+        return self.encode(before + word)
 
     def __call__(self, text: str) -> bytes:
         if not text:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
@@ -41,8 +41,9 @@ def mounted(folder: str) -> Path:
 
 
 @lru_cache(maxsize=2)
-def id_encoder(tokenizer_file: str) -> tuple[PieceCache, str]:
-    """The tokenizer as a function from text to id bytes, and the ids' type."""
+def id_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], str]:
+    """The tokenizer as a function from text to id bytes, and the ids' type. Words
+    are remembered only for byte-level tokenizers, which treat each on its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -50,16 +51,22 @@ def id_encoder(tokenizer_file: str) -> tuple[PieceCache, str]:
     tokenizer.no_padding()
     kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
     special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    split, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    cut = json.loads(tokenizer.to_str())
+    model = tokenizer.model.tokenize
 
     def encode(text: str) -> bytes:
-        if len(text) > 200 or any(s in text for s in special):
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            ids = [t.id for part, _ in split(text) for t in model(part)]
-        return np.array(ids, kind).tobytes()
-
-    return PieceCache(encode, special), kind
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
+
+    def encode_word(text: str) -> bytes:
+        # The vocabulary spells a leading space as U+0120 and ASCII letters as themselves.
+        if text[:1] == " " and text.isascii() and text[1:].isalpha():
+            return np.array([t.id for t in model("\u0120" + text[1:])], kind).tobytes()
+        return encode(text)
+
+    rule = cut["pre_tokenizer"] or {}
+    if cut["normalizer"] or rule.get("type") != "ByteLevel" or rule.get("add_prefix_space") or not rule.get("use_regex", True):
+        return encode, kind
+    return PieceCache(encode_word, special), kind
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id", text: str = "text",
