@@ -30,6 +30,9 @@ ORDER = 2
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 8 << 20
 
+# Powers tried for how the number of different followers grows with a context's count.
+POWERS = np.linspace(0, 1, 51)
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" "))  # no word is a space
 _START = np.uint64(xxhash.xxh3_64_intdigest(b"  "))
@@ -107,29 +110,30 @@ def _totals(table: pa.Table) -> pa.Table:
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
     sent = np.split(totals[place], np.cumsum([len(c) for c in codes])[:-1])
     once = [1] + [0] * (len(codes) - 1)
+    seen = totals[totals > 0].astype(np.float64)
+    powers = [[float((seen ** p).sum()) for p in POWERS], *[None] * (len(codes) - 1)]
     return pa.table({"n": table["n"], "part": table["part"], "block": table["block"], "counts": [s.tobytes() for s in sent],
                      "types": pa.array(np.array(once) * int((totals > 0).sum()), pa.int64()),
-                     "tokens": pa.array(np.array(once) * int(totals.sum()), pa.int64())})
+                     "tokens": pa.array(np.array(once) * int(totals.sum()), pa.int64()),
+                     "powers": pa.array(powers, pa.list_(pa.float64()))})
 
 
-def _scores(texts: pa.Table, totals: pa.Table, order: int, types: int, tokens: int, n_train: int) -> pa.Table:
+def _scores(texts: pa.Table, totals: pa.Table, growth: list[float], types: int, tokens: int,
+            n_train: int) -> pa.Table:
     """Walk a block's texts through its part of the automaton."""
-    grams = Grams(texts["text"], order)
+    grams = Grams(texts["text"], len(growth) + 1)
     totals = totals.sort_by([("n", "ascending"), ("part", "ascending")])
     counts = []
     for n, (codes, distinct) in enumerate(zip(grams.codes, grams.distinct, strict=True), 1):
         own = totals.filter(pc.equal(totals["n"], n))["counts"]
         listed = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in own]).astype(np.float64)
         counts.append(listed[np.searchsorted(distinct, codes)])
-    # Distinct words grow as a power of the text read; the same power says how many
-    # different words follow a context of a given count, and so what to keep back.
-    growth = math.log(max(types, 2)) / math.log(max(tokens, 3))
     base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
     chance = base
-    for n in range(1, order):
+    for n, power in enumerate(growth, 1):
         context = np.roll(counts[n - 1], 1)
         context[grams.first] = n_train
-        kept_back = np.maximum(context, 1) ** growth
+        kept_back = np.maximum(context, 1) ** power
         chance = np.where(context > 0, (counts[n] + kept_back * chance) / (context + kept_back), chance)
     per_text = lambda x: np.add.reduceat(x, grams.first)
     return pa.table({"key": texts["key"], "train": texts["train"], "n_tokens": grams.sizes.astype(np.int64),
@@ -158,11 +162,20 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     totals = materialize(
         rows.groupBy("block").applyInArrow(lambda t: _requests(t, order, shift),
                                            "n int, part long, block long, codes binary, counts binary")
-        .groupBy("n", "part").applyInArrow(_totals, "n int, part long, block long, counts binary, types long, tokens long"),
+        .groupBy("n", "part").applyInArrow(_totals, "n int, part long, block long, counts binary, types long, tokens long, "
+                                                "powers array<double>"),
         "ngram_totals")
-    types, tokens = totals.where("n = 1").agg(F.sum("types"), F.sum("tokens")).first()
+    per_order = {r.n: r for r in totals.groupBy("n").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect()}
+    types, tokens = (per_order[1].types, per_order[1].tokens) if per_order else (0, 0)
+    sums: dict[int, dict[int, float]] = {n: {} for n in per_order}
+    for r in totals.select("n", F.posexplode("powers")).groupBy("n", "pos").agg(F.sum("col").alias("total")).collect():
+        sums[r.n][r.pos] = r.total
+    # A context keeps back as much as it has different followers, taken as a power of
+    # its count: the power that gives the number of different longer n-grams in all.
+    growth = [float(np.interp(per_order[n + 1].types, [sums[n][i] for i in range(len(POWERS))], POWERS))
+              for n in range(1, order)] if per_order else [0.0] * (order - 1)
     return rows.groupBy("block").cogroup(totals.select("n", "part", "block", "counts").groupBy("block")).applyInArrow(
-        lambda a, b: _scores(a, b, order, types or 0, tokens or 0, n_train),
+        lambda a, b: _scores(a, b, growth, types, tokens, n_train),
         f"key {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("key", key)
 
