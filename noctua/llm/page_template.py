@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noctua.operators.joins import broadcast_if_small
+
 GROUP_PAGES = 200
 # Texts count as template only if this many different pages agree on them.
 ENOUGH_PAGES = 8
@@ -153,15 +155,17 @@ def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") ->
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c not in (page, "text", "n_chars")]
     rows = pages.select(F.struct(*rest).alias("row"), F.col(page).alias("page"), host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    rows = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page"), "groups")).drop("groups")
+    sizes, _ = broadcast_if_small(rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")))
+    # One key for host and part: by two, Spark could keep a host's pages in one task.
+    rows = rows.join(sizes, "host").select(
+        "row", "page", F.concat_ws(" ", "host", F.pmod(F.xxhash64("page"), "groups")).alias("part"))
 
     def extract(table: pa.Table) -> pa.Table:
         texts = article_texts(table["page"].to_pylist())
         return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
 
     kept = rows.schema["row"].dataType.simpleString()
-    return (rows.groupBy("host", "part").applyInArrow(extract, f"row {kept}, text string")
+    return (rows.groupBy("part").applyInArrow(extract, f"row {kept}, text string")
             .select("row.*", "text", F.length("text").cast("long").alias("n_chars")))
 
 
