@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,25 +71,26 @@ def centers_frame(spark, centers, z_cols=Z_COLS) -> DataFrame:
     return spark.createDataFrame(rows, ["cid", *z_cols])
 
 
-def lloyd_polish(z: DataFrame, centers, max_rounds: int = 100, z_cols=Z_COLS):
+def lloyd_polish(z: DataFrame, centers, z_cols=Z_COLS):
     """Run Lloyd steps from `centers` until the centres stop moving.
 
     Each step is one assignment (a broadcast of k centres) and one grouped
     mean; only the k centres travel to the driver. Returns the final centres,
-    which are then the means of the points nearest to them.
+    which are then the means of the points nearest to them. Means are compared
+    to 12 digits, since Spark adds them up in any order.
     """
     spark = z.sparkSession
     cur = [list(map(float, c)) for c in centers]
-    for _ in range(max_rounds):
+    while True:
         assigned = nearest_center(z, centers_frame(spark, cur, z_cols))
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in z_cols]).collect()
         nxt = [list(c) for c in cur]
         for row in means:
             nxt[row["cluster"]] = [float(row[c]) for c in z_cols]
-        if nxt == cur:
-            break
+        if all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+               for old, new in zip(cur, nxt, strict=True) for a, b in zip(old, new, strict=True)):
+            return nxt
         cur = nxt
-    return cur
 
 
 def kmeans_centers(z: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, max_iter: int = 100,
@@ -103,6 +106,8 @@ def kmeans_centers(z: DataFrame, k: int = 5, seed: int = 42, starts: int = 10, m
     # Partitions sized to the data: many small tasks per iteration would cost
     # more in scheduling than the distance work they do.
     n = z.count()
+    if not n:
+        return [[0.0] * len(z_cols)] * k
     parts = max(1, -(-n // rows_per_partition))
     feats = (VectorAssembler(inputCols=list(z_cols), outputCol="features").transform(z.select(*z_cols))
              .repartition(parts).persist())
@@ -141,48 +146,37 @@ def silhouette_labels(df: DataFrame) -> DataFrame:
                                                     (0.0, "Weak")], "Poor")))
 
 
-def sampled_cluster_distances(points: DataFrame, sample, z_cols=Z_COLS, chunk: int = 512) -> DataFrame:
-    """Sum and count of distances from each sampled point to the points of
-    every cluster, excluding itself.
+def cluster_distances(points: DataFrame, block, z_cols=Z_COLS, chunk: int = 512) -> DataFrame:
+    """Sum of distances from each point of a block to the points of every
+    cluster, and the clusters' sizes, as (src, dst_cluster, _s, _c). A point's
+    distance to itself is 0, but it counts in its own cluster's size.
 
-    `sample` is a small pandas frame (fsq_id, cluster, z...) of a bounded
-    size; it is broadcast, and each partition of `points` is scored against
-    it with NumPy in Arrow batches, emitting one row per (sample point,
-    cluster). Spark then adds the partial sums across partitions.
+    `block` is a pandas frame (fsq_id, cluster, z...) of a bounded size; it is
+    broadcast, and each partition of `points` adds up its distances in NumPy
+    and emits one row per (block point, cluster).
     """
     import numpy as np
     import pandas as pd
 
-    spark = points.sparkSession
-    sid = sample["fsq_id"].to_numpy()
-    sx = sample[list(z_cols)].to_numpy(dtype="float64")
-    bc = spark.sparkContext.broadcast((sid, sx))
     cols = list(z_cols)
+    bc = points.sparkSession.sparkContext.broadcast((block["fsq_id"].to_numpy(), block[cols].to_numpy(dtype="float64")))
 
     def score(batches):
-        s_ids, s_x = bc.value
+        ids, own = bc.value
+        sums, sizes = {}, {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype="float64")
-            ids = pdf["fsq_id"].to_numpy()
-            cl = pdf["cluster"].to_numpy()
-            clusters = np.unique(cl)
-            out = []
-            for start in range(0, len(s_ids), chunk):
-                part_ids = s_ids[start:start + chunk]
-                diff = s_x[start:start + chunk, None, :] - x[None, :, :]
-                d = np.sqrt((diff * diff).sum(-1))
-                own = part_ids[:, None] == ids[None, :]
-                d[own] = 0.0
-                for k in clusters:
-                    mask = cl == k
-                    cnt = mask.sum() - own[:, mask].sum(1)
-                    out.append(pd.DataFrame({"src": part_ids, "dst_cluster": np.int32(k),
-                                             "_s": d[:, mask].sum(1), "_c": cnt.astype("int64")}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    schema = "src string, dst_cluster int, _s double, _c long"
-    parts = points.select("fsq_id", "cluster", *cols).mapInPandas(score, schema)
+            for cluster, part in pdf.groupby("cluster"):
+                x = part[cols].to_numpy(dtype="float64")
+                total = sums.setdefault(cluster, np.zeros(len(ids)))
+                sizes[cluster] = sizes.get(cluster, 0) + len(x)
+                for at in range(0, len(ids), chunk):
+                    square = 0.0
+                    for dim in range(len(cols)):
+                        apart = own[at:at + chunk, dim, None] - x[None, :, dim]
+                        square = square + apart * apart
+                    total[at:at + chunk] += np.sqrt(square).sum(1)
+        for cluster, total in sums.items():
+            yield pd.DataFrame({"src": ids, "dst_cluster": np.int32(cluster), "_s": total, "_c": np.int64(sizes[cluster])})
+
+    parts = points.select("cluster", *cols).mapInPandas(score, "src string, dst_cluster int, _s double, _c long")
     return parts.groupBy("src", "dst_cluster").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))

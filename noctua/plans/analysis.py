@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noctua.functions.columns import (HIGH_NON_COMMERCIAL, KM_PER_DEGREE, LOW_COMMERCIAL, NORMAL,
@@ -11,8 +11,10 @@ from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators import stats as S
 from noctua.operators.joins import local_copy, region_join
+from noctua.operators.quantiles import exact_quantiles
 from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, box_of, clustered_points, flagged_points,
                                  integrated_points, study_points, tables, with_luminosity)
+from noctua.session import materialize
 
 
 def bright_place_types(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,
@@ -43,7 +45,10 @@ def luminosity_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 def poi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, distinct category names and groups, coordinate ranges of the study points."""
-    pts = study_points(spark, folder).withColumn("category_group", category_group("category_name"))
+    return poi_summary_of(study_points(spark, folder).withColumn("category_group", category_group("category_name")))
+
+
+def poi_summary_of(pts: DataFrame) -> DataFrame:
     return pts.agg(F.count("*").alias("n"),
                    F.countDistinct("category_name").alias("n_category_names"),
                    F.countDistinct("category_group").alias("n_groups"),
@@ -293,3 +298,99 @@ def category_light_change(spark: SparkSession, folder: str, area_id: int = DEFAU
         (F.avg("_b") - F.avg("_a")).alias("mean_change"),
         F.count_if(F.col("_b") > F.col("_a")).alias("n_brighter"),
         F.count_if(F.col("_b") < F.col("_a")).alias("n_darker"))
+
+
+def anomaly_localities(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to send field checks: localities ranked by their share of points whose
+    light does not fit their category, with the mean position of those points.
+    Points without a locality count for the threshold but get no row."""
+    df = flagged_points(spark, folder).where(F.regexp_like("locality", F.lit(r"\S")))
+    odd = F.col("anomaly_type") != NORMAL
+    per = df.groupBy("locality").agg(
+        F.count("*").alias("n_points"), F.count_if(F.col("anomaly_type") == HIGH_NON_COMMERCIAL).alias("n_bright"),
+        F.count_if(F.col("anomaly_type") == LOW_COMMERCIAL).alias("n_dark"),
+        F.avg(F.when(odd, F.col("latitude"))).alias("latitude"), F.avg(F.when(odd, F.col("longitude"))).alias("longitude"))
+    per = per.withColumn("share_pct", 100 * (F.col("n_bright") + F.col("n_dark")) / F.col("n_points"))
+    # Equal shares are few distinct values, so only those are put in one order.
+    ranks = per.groupBy("share_pct").agg(F.count("*").alias("_same")).select(
+        "share_pct", (F.coalesce(F.sum("_same").over(Window.orderBy(F.desc("share_pct")).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int").alias("rank"))
+    return per.join(ranks, "share_pct").select("locality", "rank", "n_points", "n_bright", "n_dark", "share_pct",
+                                               "latitude", "longitude")
+
+
+def taxonomy_light(spark: SparkSession, folder: str, category_ids: list[str] | None = None) -> DataFrame:
+    """Count and light of the study points per category at both levels of the
+    taxonomy; with category_ids only of points at or below those categories.
+    Points outside the taxonomy are level 0, 'Unclassified'."""
+    entries = tables(spark, folder).place_categories.select("category_id", "category_label", "level")
+    top = F.substring_index("category_label", " > ", 1)
+    entries = entries.withColumn("top", top)
+    tops = entries.where(F.col("category_label") == F.col("top")).select("top", F.col("category_id").alias("top_id"))
+    points = integrated_points(spark, folder).select("category_id", "luminosity").join(
+        entries.join(tops, "top", "left"), "category_id", "left")
+    if category_ids is not None:
+        points = points.where(F.col("top").isNotNull()
+                              & (F.col("category_id").isin(category_ids) | F.col("top_id").isin(category_ids)))
+    entry = lambda level, label: F.struct(F.lit(level).alias("level"), label.alias("category_label"))
+    listed = F.when(F.col("top").isNull(), F.array(entry(0, F.lit("Unclassified")))).when(
+        F.col("level") == 2, F.array(entry(1, F.col("top")), entry(2, F.col("category_label")))).otherwise(
+        F.array(entry(1, F.col("top"))))
+    return points.select("luminosity", F.inline(listed)).groupBy("level", "category_label").agg(
+        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"), F.median("luminosity").alias("median_luminosity"))
+
+
+def _places_per_cell(spark: SparkSession, folder: str, year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The year's valid pixels, the places per cell and category group, and the scenes."""
+    t = tables(spark, folder)
+    scenes, small = R.scene_catalog(t.light_tiles, year)
+    cells = R.pixel_table(t.light_pixels, scenes, small=small).where("value IS NOT NULL")
+    places = P.valid_current_places(t.places).select(
+        "latitude", "longitude", category_group("category_name").alias("category_group"))
+    counts = R.locate(places, scenes, small=small).where("tile_id IS NOT NULL").groupBy(
+        "tile_id", "px_row", "px_col", "category_group").agg(F.count("*").alias("places"))
+    return cells.select("tile_id", "px_row", "px_col", "value"), counts, scenes
+
+
+def infrastructure_gaps(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Cells where light and places disagree: among the brightest fifth with few
+    places, or among the busiest fifth of occupied cells with little light."""
+    cells, counts, scenes = _places_per_cell(spark, folder, year)
+    key = ["tile_id", "px_row", "px_col"]
+    cells = materialize(cells.join(counts.groupBy(*key).agg(F.sum("places").alias("n_places")), key, "left")
+                        .withColumn("n_places", F.coalesce("n_places", F.lit(0))), "cells")
+    bright = exact_quantiles(cells, "value", [0.8]).select(F.col("q0").alias("_light"))
+    busy = exact_quantiles(cells.where("n_places > 0"), "n_places", [0.8]).select(F.col("q0").alias("_many"))
+    lit = F.col("value") >= F.col("_light")
+    many = F.coalesce((F.col("n_places") > 0) & (F.col("n_places") >= F.col("_many")), F.lit(False))
+    return (cells.crossJoin(F.broadcast(bright)).crossJoin(F.broadcast(busy)).where(lit != many)
+            .join(scenes.select("tile_id", "west", "north", "dx", "dy"), "tile_id")
+            .select(*key, (F.col("north") - (F.col("px_row") + 0.5) * F.col("dy")).alias("latitude"),
+                    (F.col("west") + (F.col("px_col") + 0.5) * F.col("dx")).alias("longitude"),
+                    F.col("value").alias("light"), "n_places",
+                    F.when(lit, "Lit, few places").otherwise("Many places, dim").alias("gap")))
+
+
+def density_light_correlation(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Whether brighter cells hold more places: Pearson correlation of the places
+    per cell with its light, per category group and for all together. Cells
+    without places enter through the totals alone, so no cell is repeated per group."""
+    cells, counts, _ = _places_per_cell(spark, folder, year)
+    key = ["tile_id", "px_row", "px_col"]
+    cells = materialize(cells, "cells")
+    held = counts.join(cells, key)
+    both = held.unionByName(held.groupBy(*key, "value").agg(F.sum("places").alias("places"))
+                            .withColumn("category_group", F.lit("All")))
+    # Light is taken relative to its mean, which keeps the sums of squares exact enough.
+    total = cells.agg(F.count("*").alias("n_cells"), F.avg("value").alias("_m"), F.var_pop("value").alias("_v"),
+                      F.min("value").alias("_low"), F.max("value").alias("_high"))
+    x, n = F.col("places").cast("double"), F.col("n_cells")
+    sums = both.crossJoin(F.broadcast(total)).groupBy("category_group", "n_cells", "_v", "_low", "_high").agg(
+        F.sum("places").alias("n_places"), F.sum(x * x).alias("_xx"), F.sum(x * (F.col("value") - F.col("_m"))).alias("_xy"),
+        F.count("*").alias("_held"), F.min("places").alias("_least"), F.max("places").alias("_most"))
+    spread = F.col("_xx") / n - (F.col("n_places") / n) ** 2
+    constant = (F.col("_low") == F.col("_high")) | ((F.col("_held") == n) & (F.col("_least") == F.col("_most")))
+    r = F.when(~constant, F.col("_xy") / n / F.sqrt(spread * F.col("_v")))
+    return sums.withColumn("r", r).select(
+        "category_group", "n_cells", "n_places", "r",
+        rating("r", [(0.5, "Strong"), (0.3, "Moderate")], "Weak", absolute=True).alias("strength"))

@@ -27,6 +27,8 @@ from noctua.sources.geojson import write_geojson
 from noctua.sources.reports import write_csv, write_json_document
 
 STAGE_DONE = "_STAGE_DONE"
+# Neighbours in the report's spatial section: about 200 m.
+NEIGHBOUR_DEGREES = 0.002
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -46,7 +48,7 @@ def prepare_pois(spark: SparkSession, folder: str, out: str | None = None,
     pts = materialize(prepared_points(spark, folder, area_id), "prepared_points")
     write_geojson(pts, os.path.join(out, "points_geojson"))
     pts.drop("geometry").write.mode("overwrite").parquet(os.path.join(out, "points_parquet"))
-    write_json_document(analysis.poi_summary(spark, folder), os.path.join(out, "poi_summary"))
+    write_json_document(analysis.poi_summary_of(pts), os.path.join(out, "poi_summary"))
     return pts
 
 
@@ -76,13 +78,16 @@ def integrated_with_kmeans(spark: SparkSession, folder: str, k: int = 5, seed: i
 
 def integrate_pois_light(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Attach luminosity, cluster by light and position, flag anomalies; write
-    the integrated points as GeoJSON and their statistics as JSON."""
+    the integrated points as GeoJSON and Parquet and their statistics as JSON."""
     out = out or run_folder(spark, "integrate")
     df = integrated_with_kmeans(spark, folder)
     cols = ["fsq_id", "latitude", "longitude", "category_name", "category_group", "luminosity",
             "cluster", "high_luminosity", "anomaly_type"]
     write_geojson(df.drop("geometry"), os.path.join(out, "integrated_geojson"))
-    stats = analysis.category_luminosity(spark, folder).agg(F.map_from_entries(F.collect_list(F.struct(
+    df.write.mode("overwrite").parquet(os.path.join(out, "integrated_parquet"))
+    stats = df.groupBy(F.col("category_group").alias("category")).agg(
+        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
+        F.median("luminosity").alias("median_luminosity")).agg(F.map_from_entries(F.collect_list(F.struct(
         "category", F.struct("n", "mean_luminosity", "median_luminosity")))).alias("categories"))
     extent = analysis.spatial_extent_of(df)
     write_json_document(stats.crossJoin(extent.select(F.struct(*extent.columns).alias("extent"))),
@@ -132,7 +137,7 @@ def key_findings_of(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
     ext = analysis.spatial_extent_of(df)
     corr = S.category_correlation(df).where(F.col("r").isNotNull()) \
         .orderBy(F.abs(F.col("r")).desc(), F.col("category_group")).limit(1)
-    sil = spatial.silhouette_sampled_of(df).select("score", "quality")
+    sil = spatial.silhouette_of(df).select("score", "quality")
     rate = analysis.anomaly_rate_of(df).select("rate_pct")
     ext = ext.select("width_km", "height_km")
     base = df.agg(F.count("*").alias("n"), F.countDistinct("category_group").alias("g"),
@@ -166,11 +171,12 @@ def key_findings_of(spark: SparkSession, folder: str, df: DataFrame) -> DataFram
         F.col("r.value").alias("value"), F.col("r.interpretation").alias("interpretation"))
 
 
-def key_findings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def key_findings(spark: SparkSession, folder: str, out: str | None = None,
+                 points: DataFrame | None = None) -> DataFrame:
     """Metric, value and interpretation rows for the study area, also written
-    as CSV with a header."""
+    as CSV with a header. `points` is an integrated table made earlier."""
     out = out or run_folder(spark, "key_findings")
-    kf = materialize(key_findings_of(spark, folder, clustered_points(spark, folder)), "key_findings")
+    kf = materialize(key_findings_of(spark, folder, clustered_points(spark, folder) if points is None else points), "key_findings")
     write_csv(kf.select("ord", F.col("metric").alias("Metric"), F.col("value").alias("Value"),
                         F.col("interpretation").alias("Interpretation")), out, order="ord")
     return kf
@@ -191,9 +197,9 @@ def report_rows(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     dist = S.distribution(df, ["category_group"])
     corr = S.category_correlation(df)
     mw = S.mann_whitney(df)
-    mor = spatial.morans_i_sampled_of(df)
+    mor = spatial.morans_i_of(df, radius=NEIGHBOUR_DEGREES)
     prof = analysis.cluster_profile_of(df)
-    sil = spatial.silhouette_sampled_of(df)
+    sil = spatial.silhouette_of(df)
     anom = analysis.anomaly_profile_of(df)
     parts = [
         rows("descriptive", desc, None, desc.columns),
@@ -203,7 +209,7 @@ def report_rows(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
         rows("correlation", mw, "category_group", ["u", "z", "p", "mean", "median"], "stars"),
         rows("spatial", mor, None, ["n", "cutoff", "morans_i"], "pattern"),
         rows("cluster", prof, "cluster", ["n", "mean", "std", "median"], "modal_group"),
-        rows("cluster", sil, None, ["n", "m", "score"], "quality"),
+        rows("cluster", sil, None, ["n", "score"], "quality"),
         rows("anomaly", anom, "anomaly_type", ["n", "mean_luminosity", "median_luminosity"], "dominant_group"),
     ]
     out = parts[0]
@@ -212,11 +218,13 @@ def report_rows(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     return out
 
 
-def analysis_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def analysis_report(spark: SparkSession, folder: str, out: str | None = None,
+                    points: DataFrame | None = None) -> DataFrame:
     """Description, correlation, spatial autocorrelation, clusters and anomalies
-    of the integrated points, as rows and as one nested JSON document."""
+    of the integrated points, as rows and as one nested JSON document. All
+    points enter every section. `points` is an integrated table made earlier."""
     out = out or run_folder(spark, "analysis_report")
-    df = clustered_points(spark, folder)
+    df = clustered_points(spark, folder) if points is None else points
     rep = materialize(report_rows(spark, folder, df), "analysis_report_rows")
     nested = rep.groupBy("section").agg(F.collect_list(F.struct("key", "metric", "value", "label")).alias("items"))
     doc = nested.agg(F.map_from_entries(F.collect_list(F.struct("section", "items"))).alias("sections"))
@@ -226,25 +234,31 @@ def analysis_report(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def full_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Prepare points and raster, integrate, analyse and summarise, writing
-    every output below `out` and a run report. Stages whose outputs are
-    complete are skipped, so a stopped run resumes where it left off."""
+    every output below `out` and a run report. The analysis reads the integrated
+    table that the run wrote. Stages whose outputs are complete are skipped while
+    the input files are the same, so a stopped run resumes where it left off."""
     out = out or run_folder(spark, "full_run")
+    source = fs.fingerprint(spark, folder)
+
+    def integrated() -> DataFrame:
+        return spark.read.parquet(os.path.join(out, "integrate", "integrated_parquet"))
+
     stages = [
         ("prepare_pois", lambda p: prepare_pois(spark, folder, p)),
         ("prepare_raster", lambda p: prepare_raster(spark, folder, p)),
         ("integrate", lambda p: integrate_pois_light(spark, folder, p)),
-        ("analysis_report", lambda p: analysis_report(spark, folder, os.path.join(p, "report"))),
-        ("key_findings", lambda p: key_findings(spark, folder, os.path.join(p, "csv"))),
+        ("analysis_report", lambda p: analysis_report(spark, folder, os.path.join(p, "report"), integrated())),
+        ("key_findings", lambda p: key_findings(spark, folder, os.path.join(p, "csv"), integrated())),
     ]
     report = []
     for name, run in stages:
         path = os.path.join(out, name)
-        if _done(spark, path):
-            info = json.loads(fs.read_text(spark, os.path.join(path, STAGE_DONE)))
+        info = json.loads(fs.read_text(spark, os.path.join(path, STAGE_DONE))) if _done(spark, path) else {}
+        if info.get("source") == source:
             report.append((name, "resumed", path, int(info["rows"])))
             continue
         n = run(path).count()
-        _mark(spark, path, {"rows": n})
+        _mark(spark, path, {"rows": n, "source": source})
         report.append((name, "completed", path, n))
     rep = spark.createDataFrame(report, "stage string, status string, path string, rows long")
     write_json_document(rep.agg(F.collect_list(F.struct(*rep.columns)).alias("stages")),

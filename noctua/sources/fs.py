@@ -24,6 +24,16 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files directly under a folder."""
+    fs, p = _fs(spark, path)
+    found = [*fs.listStatus(p)]
+    for st in list(found):
+        if st.isDirectory():
+            found += fs.listStatus(st.getPath())
+    return " ".join(sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in found))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -121,7 +121,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
-    required = REQUIRED_PLACE_COLUMNS if name == "places" else None
+    # Without release dates no current row can be told.
+    required = (*REQUIRED_PLACE_COLUMNS, "dt") if name == "places" else None
     return conform(df, schema, required, what=name)
 
 

@@ -3,6 +3,10 @@
 from noctua.plans import analysis, files, jobs, layers, light, places, spatial
 
 JOBS = {
+    "anomaly_localities": analysis.anomaly_localities,
+    "taxonomy_light": analysis.taxonomy_light,
+    "infrastructure_gaps": analysis.infrastructure_gaps,
+    "density_light_correlation": analysis.density_light_correlation,
     "bright_place_types": analysis.bright_place_types,
     "category_luminosity": analysis.category_luminosity,
     "luminosity_describe": analysis.luminosity_describe,
