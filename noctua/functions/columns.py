@@ -102,6 +102,24 @@ def anomaly_type(high: str | Column, group: str | Column) -> Column:
             .otherwise(F.lit(NORMAL)))
 
 
+def grid_xy(lon: str | Column, lat: str | Column, crs: str | Column = "crs") -> tuple[Column, Column]:
+    """A point in the reference system of a grid; any system but EPSG:4326 and
+    EPSG:3857 fails."""
+    c, lo, la = F.upper(col(crs)), col(lon), col(lat)
+    r = F.lit(EARTH_RADIUS_M)
+    unknown = F.raise_error(F.concat(F.lit("unsupported reference system: "), F.coalesce(c, F.lit("none")))).cast("double")
+    pick = lambda degrees, metres: F.when(c == "EPSG:4326", degrees).when(c == "EPSG:3857", metres).otherwise(unknown)
+    return pick(lo, r * F.radians(lo)), pick(la, r * F.ln(F.tan(F.lit(math.pi / 4) + F.radians(la) / 2)))
+
+
+def grid_lon_lat(x: Column, y: Column, crs: str | Column = "crs") -> tuple[Column, Column]:
+    """Longitude and latitude of a point given in the reference system of a grid."""
+    c, r = F.upper(col(crs)), F.lit(EARTH_RADIUS_M)
+    unknown = F.raise_error(F.concat(F.lit("unsupported reference system: "), F.coalesce(c, F.lit("none")))).cast("double")
+    pick = lambda degrees, metres: F.when(c == "EPSG:4326", degrees).when(c == "EPSG:3857", metres).otherwise(unknown)
+    return pick(x, F.degrees(x / r)), pick(y, F.degrees(2 * F.atan(F.exp(y / r)) - F.lit(math.pi / 2)))
+
+
 def slug(value: str | Column, missing: str = "unknown") -> Column:
     """Lower-case file-safe name: spaces and '/' become '_'; NULL gives `missing`."""
     return F.coalesce(F.lower(F.translate(col(value), " /", "__")), F.lit(missing))

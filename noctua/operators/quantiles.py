@@ -77,3 +77,16 @@ def _refined(vals: DataFrame, n: int, probs) -> DataFrame:
     per = per.withColumn("q", F.when(frac > 0, F.col("_v0") + frac * (F.col("_v1") - F.col("_v0")))
                          .otherwise(F.col("_v0")))
     return per.agg(*[F.max(F.when(F.col("j") == j, F.col("q"))).alias(f"q{j}") for j in range(m)])
+
+
+def weighted_medians(df: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """Per group: n, mean and exact median of values that each stand for `count` rows.
+
+    The median is read off a running count over the distinct values, which Spark
+    sorts and spills, so no group's values are held in one buffer. Values are not NULL."""
+    times = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.sum(count).alias("_t"))
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = times.withColumn("_end", F.sum("_t").over(upto)).withColumn("n", F.sum("_t").over(Window.partitionBy(*keys)))
+    at = lambda k: F.min(F.when(F.col("_end") > k, F.col("_v")))
+    return run.groupBy(*keys, "n").agg((F.sum(F.col("_v") * F.col("_t")) / F.sum("_t")).alias("mean"),
+                                       ((at(F.floor((F.col("n") - 1) / 2)) + at(F.floor(F.col("n") / 2))) / 2).alias("median"))

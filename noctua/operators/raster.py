@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noctua.functions.columns import light_zone, pixel_value, zone_name
+from noctua.functions.columns import grid_lon_lat, grid_xy, light_zone, pixel_value, zone_name
 from noctua.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, local_copy, region_join
 from noctua.operators.places import Box
 
@@ -100,16 +100,19 @@ def scene_pixels(t, year: int = 2023) -> DataFrame:
 def with_window(scene_set: DataFrame, box: Box, pad: int = 0) -> DataFrame:
     """Whole-cell window of each scene covering the box, cut to the scene.
 
+    The box is expressed in the scene's reference system first.
     Columns floor((B.west - west)/dx) .. ceil((B.east - west)/dx) - 1 and rows
     floor((north - B.north)/dy) .. ceil((north - B.south)/dy) - 1. Scenes the
     box misses are dropped. `pad` widens the window by that many cells on
     every side (still cut to the scene), for lookups of points on box edges.
     """
     w, n, dx, dy = F.col("west"), F.col("north"), F.col("dx"), F.col("dy")
-    c0 = F.greatest(F.floor((F.lit(box.west) - w) / dx) - pad, F.lit(0)).cast("int")
-    c1 = F.least(F.ceil((F.lit(box.east) - w) / dx) - 1 + pad, F.col("width") - 1).cast("int")
-    r0 = F.greatest(F.floor((n - F.lit(box.north)) / dy) - pad, F.lit(0)).cast("int")
-    r1 = F.least(F.ceil((n - F.lit(box.south)) / dy) - 1 + pad, F.col("height") - 1).cast("int")
+    (west, south), (east, north) = (grid_xy(F.lit(lon), F.lit(lat)) for lon, lat in
+                                    ((box.west, box.south), (box.east, box.north)))
+    c0 = F.greatest(F.floor((west - w) / dx) - pad, F.lit(0)).cast("int")
+    c1 = F.least(F.ceil((east - w) / dx) - 1 + pad, F.col("width") - 1).cast("int")
+    r0 = F.greatest(F.floor((n - north) / dy) - pad, F.lit(0)).cast("int")
+    r1 = F.least(F.ceil((n - south) / dy) - 1 + pad, F.col("height") - 1).cast("int")
     return (scene_set.withColumn("c0", c0).withColumn("c1", c1)
             .withColumn("r0", r0).withColumn("r1", r1)
             .where((F.col("c0") <= F.col("c1")) & (F.col("r0") <= F.col("r1"))))
@@ -122,26 +125,32 @@ def locate(points: DataFrame, scene_set: DataFrame, lat: str = "latitude", lon:
     c = floor((lon - west) / dx), r = floor((north - lat) / dy), kept when
     0 <= c < width and 0 <= r < height: west and north edges belong to a cell,
     east and south edges do not. Scenes of one set do not overlap, so the left
-    join matches each point at most once and keeps every point.
+    join matches each point at most once and keeps every point. Points are
+    expressed in the scene's reference system; an unknown one fails.
     """
-    sc = scene_set.select(F.col("tile_id").alias("_tile"), F.col("west").alias("_west"),
-                          F.col("north").alias("_north"), F.col("dx").alias("_dx"),
+    (w, s), (e, n) = (grid_lon_lat(F.col(x), F.col(y)) for x, y in (("west", "south"), ("east", "north")))
+    sc = scene_set.select(F.col("tile_id").alias("_tile"), F.col("west").alias("_x"),
+                          F.col("north").alias("_y"), F.col("dx").alias("_dx"),
                           F.col("dy").alias("_dy"), F.col("width").alias("_width"),
-                          F.col("height").alias("_height"), F.col("south").alias("_south"),
-                          F.col("east").alias("_east"))
+                          F.col("height").alias("_height"), F.col("crs").alias("_crs"),
+                          # The scene in degrees, a little wider than rounding could make it.
+                          (s - 1e-9).alias("_south"), (n + 1e-9).alias("_north"),
+                          (w - 1e-9).alias("_west"), (e + 1e-9).alias("_east"))
 
     def inside(p, r):
-        c = F.floor((p(lon) - r("_west")) / r("_dx"))
-        rr = F.floor((r("_north") - p(lat)) / r("_dy"))
+        x, y = grid_xy(p(lon), p(lat), r("_crs"))
+        c, rr = F.floor((x - r("_x")) / r("_dx")), F.floor((r("_y") - y) / r("_dy"))
         return (c >= 0) & (c < r("_width")) & (rr >= 0) & (rr < r("_height"))
 
     joined = region_join(points, sc, lat=lat, lon=lon, south="_south", north="_north",
                          west="_west", east="_east", condition=inside, how="left", cell_deg=cell_deg,
                          broadcast=small)
+    held = F.col("_tile").isNotNull()
+    x, y = grid_xy(lon, lat, "_crs")
     return (joined
             .withColumn("tile_id", F.col("_tile"))
-            .withColumn("px_row", cell_row(F.col(lat), F.col("_north"), F.col("_dy")))
-            .withColumn("px_col", cell_col(F.col(lon), F.col("_west"), F.col("_dx")))
+            .withColumn("px_row", F.when(held, cell_row(y, F.col("_y"), F.col("_dy"))))
+            .withColumn("px_col", F.when(held, cell_col(x, F.col("_x"), F.col("_dx"))))
             .drop(*sc.columns))
 
 
@@ -159,16 +168,17 @@ def clip(scene_set: DataFrame, pixels: DataFrame, box: Box, small: bool | None =
     if win.limit(1).count() == 0:
         raise ValueError("the study box does not meet any scene of the set")
     cells = pixel_table(pixels, win, window=True, small=small)
-    g = small_side(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0"), known_small=small)
+    g = small_side(win.select("tile_id", "west", "north", "dx", "dy", "c0", "r0", "crs"), known_small=small)
     cx = F.col("west") + (F.col("px_col") + F.lit(0.5)) * F.col("dx")
     cy = F.col("north") - (F.col("px_row") + F.lit(0.5)) * F.col("dy")
-    inside = box.contains(cy, cx)
+    clon, clat = grid_lon_lat(cx, cy)
+    inside = box.contains(clat, clon)
     return (cells.join(g, "tile_id")
             .select("tile_id", "px_row", "px_col",
                     F.when(inside, F.col("value")).alias("value"),
                     (F.col("west") + F.col("c0") * F.col("dx")).alias("win_west"),
                     (F.col("north") - F.col("r0") * F.col("dy")).alias("win_north"),
-                    "c0", "r0", "dx", "dy"))
+                    "c0", "r0", "dx", "dy", "crs"))
 
 
 def zones(pixel_rows: DataFrame, value: str = "value") -> DataFrame:

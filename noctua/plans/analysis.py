@@ -11,7 +11,7 @@ from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators import stats as S
 from noctua.operators.joins import local_copy, region_join
-from noctua.operators.quantiles import exact_quantiles
+from noctua.operators.quantiles import exact_quantiles, weighted_medians
 from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, box_of, clustered_points, flagged_points,
                                  integrated_points, study_points, tables, with_luminosity)
 from noctua.session import materialize
@@ -245,28 +245,27 @@ def zone_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def area_category_luminosity(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Count, mean and median luminosity per category group for every study area.
 
-    Valid current places are matched to every box holding them with a
-    bucketed join against the (small, size-checked) area table; only the
-    pixels of the areas' windows are joined to them."""
+    Places are matched to every box holding them with a bucketed join against the
+    size-checked area table and counted per cell before they meet the pixels, so a
+    crowded cell is one row and the plan is the same for any number of areas."""
     t = tables(spark, folder)
-    pts = P.valid_current_places(t.places).withColumn("category_group", category_group("category_name"))
-    areas = t.study_areas.select(F.col("area_id"), F.col("south").alias("_s"), F.col("north").alias("_n"),
-                                 F.col("west").alias("_w"), F.col("east").alias("_e"))
+    scenes, few = R.scene_catalog(t.light_tiles, year)
+    pts = P.valid_current_places(t.places).select("latitude", "longitude", category_group("category_name").alias("category_group"))
+    areas, small = local_copy(t.study_areas.select(
+        "area_id", F.col("south").alias("_s"), F.col("north").alias("_n"), F.col("west").alias("_w"), F.col("east").alias("_e")))
 
     def inside(p, r):
         return (p("latitude") >= r("_s")) & (p("latitude") <= r("_n")) & \
                (p("longitude") >= r("_w")) & (p("longitude") <= r("_e"))
 
-    areas, small = local_copy(areas)
-    hits = region_join(pts.select("fsq_id", "latitude", "longitude", "category_group"), areas,
-                       lat="latitude", lon="longitude", south="_s", north="_n", west="_w", east="_e",
-                       condition=inside, broadcast=small).select("fsq_id", "latitude", "longitude",
-                                                                 "category_group", "area_id")
-    boxes = [P.Box(r["_s"], r["_n"], r["_w"], r["_e"]) for r in areas.collect()] if small else None
-    lit = with_luminosity(hits, t, boxes, year)
-    return lit.groupBy("area_id", "category_group").agg(
-        F.count("*").alias("n"), F.avg("luminosity").alias("mean_luminosity"),
-        F.median("luminosity").alias("median_luminosity"))
+    hits = region_join(R.locate(pts, scenes, small=few), areas, lat="latitude", lon="longitude", south="_s", north="_n",
+                       west="_w", east="_e", condition=inside, broadcast=small)
+    cell = ["tile_id", "px_row", "px_col"]
+    counts = hits.groupBy("area_id", "category_group", *cell).agg(F.count("*").alias("n"))
+    lit = counts.join(R.pixel_table(t.light_pixels, scenes, small=few), cell, "left")
+    return weighted_medians(lit.withColumn("luminosity", F.coalesce("value", F.lit(0.0))),
+                            ["area_id", "category_group"], "luminosity", "n").select(
+        "area_id", "category_group", "n", F.col("mean").alias("mean_luminosity"), F.col("median").alias("median_luminosity"))
 
 
 def locality_light_profile(spark: SparkSession, folder: str, area_id: int = DEFAULT_AREA,

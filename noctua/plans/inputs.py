@@ -59,12 +59,17 @@ def integrated_points(spark: SparkSession, folder: str, area_id: int = DEFAULT_A
     result is written once under the checkpoint folder and read back.
     """
     t = tables(spark, folder)
-    box = box_of(t, area_id)
-    pts = P.study_points(t.places, box).withColumn("category_group", category_group("category_name"))
-    out = with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value"))
+    out = integrate_places(t.places, t, area_id, year)
     return materialize(out, "integrated_points") if shared else out
 
 
+def integrate_places(places: DataFrame, t: Tables, area_id: int = DEFAULT_AREA, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The study points among any place rows, with their light and category group."""
+    box = box_of(t, area_id)
+    pts = P.study_points(places, box).withColumn("category_group", category_group("category_name"))
+    return with_luminosity(pts, t, box, year).withColumn("zone", light_zone("value"))
+
+
 def flag_anomalies(df: DataFrame, threshold: float | None = None) -> DataFrame:
     """Add threshold, high_luminosity (strictly above) and anomaly_type.
 

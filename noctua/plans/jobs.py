@@ -19,16 +19,18 @@ from noctua.operators.clustering import Z_COLS, centers_frame, kmeans_centers, n
 from noctua.plans import analysis, light, spatial
 from noctua.plans.files import raster_export
 from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, clustered_points, flag_anomalies,
-                                 integrated_points)
+                                 integrate_places, integrated_points, tables)
 from noctua.plans.places import null_profile_of, prepared_points
 from noctua.session import materialize, run_folder
 from noctua.sources import fs
 from noctua.sources.geojson import write_geojson
 from noctua.sources.reports import write_csv, write_json_document
+from noctua.sources.tables import require_columns
 
 STAGE_DONE = "_STAGE_DONE"
-# Neighbours in the report's spatial section: about 200 m.
-NEIGHBOUR_DEGREES = 0.002
+# Neighbours in the reports' spatial sections: about 200 m, a distance that no two
+# points with six decimals have exactly.
+NEIGHBOUR_DEGREES = 0.0020005
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -232,6 +234,80 @@ def analysis_report(spark: SparkSession, folder: str, out: str | None = None,
     return rep
 
 
+REPORT_COLUMNS = ("fsq_id", "latitude", "longitude", "category_group", "luminosity", "cluster", "anomaly_type", *Z_COLS)
+
+
+def table_report(points: DataFrame) -> DataFrame:
+    """Description, correlation, spatial pattern, clusters and anomalies of a stored
+    integrated table as (section, item, metric, value) rows over all its points. A
+    missing column or a repeated id fails; an undefined metric has a NULL value."""
+    require_columns(points, REPORT_COLUMNS, "integrated table")
+    twice = points.groupBy("fsq_id").count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"fsq_id {twice.fsq_id} is stored {twice['count']} times")
+
+    def rows(section: str, frame: DataFrame, item: str | None, metrics: dict[str, str]) -> DataFrame:
+        return frame.select(
+            F.lit(section).alias("section"), (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
+            F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value"))
+                               for c, name in metrics.items()])))
+
+    described = S.describe(points)
+    clusters = points.groupBy("cluster").agg(F.count("*").alias("n"), F.avg("luminosity").alias("mean"))
+    same = lambda *names: {n: n for n in names}
+    return (rows("descriptive", described, None, same(*described.columns))
+            .unionByName(rows("correlation", S.category_correlation(points), "category_group", same("r")))
+            .unionByName(rows("spatial", spatial.morans_i_of(points, radius=NEIGHBOUR_DEGREES), None, same("morans_i")))
+            .unionByName(rows("cluster", clusters, "cluster", same("n", "mean")))
+            .unionByName(rows("cluster", spatial.silhouette_of(points), None, same("score")))
+            .unionByName(rows("anomaly", analysis.anomaly_profile_of(points), "anomaly_type",
+                              same("n", "mean_luminosity", "median_luminosity"))))
+
+
+def integrated_table_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the integrated table, then report on it as stored, also as JSON."""
+    out = out or run_folder(spark, "table_report")
+    table = os.path.join(out, "integrated")
+    clustered_points(spark, folder).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(table)
+    report = materialize(table_report(spark.read.parquet(table)), "table_report")
+    write_json_document(report.agg(F.collect_list(F.struct(*report.columns)).alias("report")), os.path.join(out, "report"))
+    return report
+
+
+def release_changes(stored: DataFrame, fresh: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What a release does to a stored integrated table: every place of either, with
+    its new row (the stored one if it was removed) and status added, removed, changed
+    or unchanged. `fresh` holds the integrated points of the release, `delivered` the
+    ids of all its places; a stored place that the release does not deliver stays."""
+    columns = [c for c in stored.columns if c != "fsq_id"]
+    row = F.struct(*columns)
+    both = (stored.select("fsq_id", row.alias("old")).join(fresh.select("fsq_id", row.alias("new")), "fsq_id", "full")
+            .join(delivered.select("fsq_id", F.lit(True).alias("delivered")).distinct(), "fsq_id", "left"))
+    same = F.lit(True)
+    for c in ("latitude", "longitude", "category_name"):
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    status = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull() & F.col("delivered"), "removed")
+              .when(F.col("new").isNull() | same, "unchanged").otherwise("changed"))
+    return both.select("fsq_id", F.coalesce("new", "old").alias("row"), status.alias("status")).select("fsq_id", "row.*", "status")
+
+
+def release_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the integrated table of all earlier releases up to date with the latest
+    one. Only the places of that release are integrated anew. Writes `stored` and
+    `updated` below `out` and returns every place with its status."""
+    out = out or run_folder(spark, "release_update")
+    t = tables(spark, folder)
+    latest = F.lit(t.places.agg(F.max("dt")).first()[0])
+    columns = ["fsq_id", "latitude", "longitude", "category_name", "category_group", "luminosity"]
+    stored = os.path.join(out, "stored")
+    integrate_places(t.places.where(F.col("dt") < latest), t).select(*columns).write.mode("overwrite").parquet(stored)
+    release = t.places.where(F.col("dt") == latest)
+    changes = materialize(release_changes(spark.read.parquet(stored), integrate_places(release, t).select(*columns),
+                                          release.select("fsq_id")), "release_changes")
+    changes.where("status <> 'removed'").drop("status").write.mode("overwrite").parquet(os.path.join(out, "updated"))
+    return changes
+
+
 def full_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Prepare points and raster, integrate, analyse and summarise, writing
     every output below `out` and a run report. The analysis reads the integrated

@@ -10,6 +10,7 @@ from noctua.operators.quantiles import exact_quantiles
 from noctua.operators.stats import pct
 from noctua.plans.inputs import (DEFAULT_AREA, DEFAULT_YEAR, box_of, integrated_points, study_points,
                                  tables, with_luminosity)
+from noctua.session import materialize
 
 RASTER_PROBS = (("median", 0.5), ("p10", 0.1), ("p25", 0.25), ("p75", 0.75),
                 ("p90", 0.9), ("p95", 0.95), ("p99", 0.99))
@@ -54,7 +55,10 @@ def value_stats(df: DataFrame, value: str = "value", exact: bool = True) -> Data
     if exact:
         q = exact_quantiles(df.where(v.isNotNull()), value, probs)
     else:
-        q = df.agg(F.percentile_approx(v, probs, 10000).alias("_q"))
+        # The sketch returns the value at rank ceil(p n), counted from 1; ask for the one nearest p (n - 1) from 0.
+        n = df.agg(F.count(v)).first()[0]
+        near = [(round(p * (n - 1)) + 0.5) / n for p in probs] if n else probs
+        q = df.agg(F.percentile_approx(v, near, 10000).alias("_q"))
         q = q.select(*[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     named = q.select(*[F.col(f"q{i}").alias(name) for i, (name, _) in enumerate(RASTER_PROBS)])
     return base.crossJoin(named)
@@ -72,7 +76,7 @@ def raster_stats_approx(spark: SparkSession, folder: str, year: int = DEFAULT_YE
     """Statistics of all valid pixels of a year; quantiles from a sketch whose
     rank error is at most 0.0001 n (accuracy 10000)."""
     t = tables(spark, folder)
-    cells = R.scene_pixels(t, year)
+    cells = materialize(R.scene_pixels(t, year).select("value"), "pixel_values")
     s = value_stats(cells, exact=False)
     return s.select("count", "min", "max", "mean", "std", "sum", "median",
                     "p10", "p25", "p75", "p90", "p95", "p99")

@@ -53,6 +53,8 @@ PIXELS_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+MOSAIC_TILES_SCHEMA = T.StructType([f for f in TILES_SCHEMA.fields if f.name not in ("product", "tile_row", "tile_col")])
+
 AREAS_SCHEMA = T.StructType([
     T.StructField("area_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -73,6 +75,8 @@ TABLE_SCHEMAS = {
     "places": PLACES_SCHEMA,
     "light_tiles": TILES_SCHEMA,
     "light_pixels": PIXELS_SCHEMA,
+    "mosaic_tiles": MOSAIC_TILES_SCHEMA,
+    "mosaic_pixels": PIXELS_SCHEMA,
     "study_areas": AREAS_SCHEMA,
     "place_categories": CATEGORIES_SCHEMA,
 }

@@ -53,7 +53,7 @@ def _manifest(spark: SparkSession, table: str, before: int | None = None) -> Dat
                 done.append(b)
     if not done:
         return None
-    return spark.read.schema("bucket int, version long").json(os.path.join(root, f"batch={max(done)}"))
+    return spark.read.schema("bucket int, version long, buckets int").json(os.path.join(root, f"batch={max(done)}"))
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -70,14 +70,18 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert one micro-batch of place rows into the bucketed current table."""
+    """Upsert one micro-batch of place rows into the bucketed current table. The
+    number of buckets is stored with the table, and another one is refused."""
     spark = batch.sparkSession
     rows = latest_rows(batch.select(*PLACE_COLUMNS)).withColumn("bucket", _bucket(buckets))
     rows = rows.persist()
     try:
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         prev = _manifest(spark, table, before=batch_id)
-        prev_map = {} if prev is None else {r.bucket: r.version for r in prev.collect()}
+        held = [] if prev is None else prev.collect()
+        if held and held[0].buckets not in (None, buckets):
+            raise ValueError(f"{table} has {held[0].buckets} buckets, not {buckets}")
+        prev_map = {r.bucket: r.version for r in held}
         old_paths = [os.path.join(table, "data", f"v={prev_map[b]}", f"bucket={b}")
                      for b in touched if b in prev_map]
         old_paths = [p for p in old_paths if fs.exists(spark, p)]
@@ -91,7 +95,8 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFA
         new_map = dict(prev_map)
         for b in touched:
             new_map[b] = batch_id
-        man = spark.createDataFrame(sorted(new_map.items()), "bucket int, version long")
+        man = spark.createDataFrame([(b, v, buckets) for b, v in sorted(new_map.items())],
+                                    "bucket int, version long, buckets int")
         man.coalesce(1).write.mode("overwrite").json(os.path.join(table, "manifest", f"batch={batch_id}"))
     finally:
         rows.unpersist()

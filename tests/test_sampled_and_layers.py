@@ -45,7 +45,7 @@ def test_approximate_quantiles_within_rank_bound(spark, folder):
                     ("p95", 0.95), ("p99", 0.99)):
         ranks = np.nonzero(vals == got[name])[0]
         assert len(ranks) > 0
-        assert np.min(np.abs(ranks - p * (n - 1))) <= 0.001 * n + 1
+        assert np.min(np.abs(ranks - p * (n - 1))) <= max(0.001 * n, 0.5)
     assert got["count"] == n and got["max"] == vals[-1]
 
 
