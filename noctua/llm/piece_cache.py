@@ -12,6 +12,10 @@ from collections.abc import Callable
 
 # A space that another white space follows: the cut would fall inside a run.
 _LONG_GAP = re.compile(r" \s")
+# A line break between words always stands alone.
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
+# Longer stretches seldom come back, and their number would not bound the memory.
+LONGEST_WORD = 100
 
 
 class _Pieces(dict):
@@ -25,6 +29,8 @@ class _Pieces(dict):
         ids = self.older.pop(word, None)
         if ids is None:
             ids = self.encode(word)
+        if len(word) > LONGEST_WORD:
+            return ids
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -45,11 +51,12 @@ class PieceCache:
         self.spaced = _Pieces(lambda word: self._new(word, " ", self.spaced), limit)
 
     def _new(self, word: str, before: str, known: _Pieces) -> bytes:
-        """Encode a new word through parts that are more likely to be known: a line
-        break between words and a mark after letters always stand alone."""
-        head, line, tail = word.partition("\n")
-        if line and head and tail and not head[-1].isspace() and not tail[0].isspace():
-            return known[head] + self.first[line] + self.first[tail]
+        """Encode a new word through parts that are more likely to be known: its
+        lines, and a mark after letters, which always stands alone."""
+        if "\n" in word:
+            head, *lines = _LINE_BREAK.split(word)
+            if lines:
+                return self.first["\n"].join([known[head], *map(self.first.__getitem__, lines)])
         if word[-1:] in (",", ".") and word[:-1].isalpha():
             return known[word[:-1]] + self.first[word[-1]]
         return self.encode(before + word)

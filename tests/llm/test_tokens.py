@@ -31,6 +31,14 @@ def test_encoders_equal_the_library(vocabulary_file, library):
         assert pairs.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_many_lines_without_a_space(vocabulary_file, library):
+    text = "\n".join(f"word{i}," if i % 3 else "中文" for i in range(5000))
+    ids = library.encode(text, add_special_tokens=False).ids
+    encode, kind = id_encoder(vocabulary_file)
+    assert pair_encoder(vocabulary_file).encode(text).tolist() == ids
+    assert np.frombuffer(encode(text), kind).tolist() == ids
+
+
 def test_columns_round_trip(text_table, vocabulary_file):
     texts = odd_texts() + TRICKY
     df = text_table(texts).withColumn("ids", token_ids("text", vocabulary_file))
