@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from noctua.session import materialize
 
-ORDER = 2
+ORDER = 3
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 8 << 20
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from noctua.llm import backoff_model
 from noctua.llm.backoff_model import score_texts
@@ -10,26 +11,31 @@ from plain_text import odd_texts, words
 from pyspark.sql import functions as F
 
 
-def test_scores_equal_a_plain_model(text_table):
+@pytest.mark.parametrize("order,options", [(3, {}), (2, {"order": 2})])
+def test_scores_equal_a_plain_model(text_table, order, options):
     texts = odd_texts()
-    rows = {r.doc_id: r for r in score_texts(text_table(texts).withColumn("t", F.col("doc_id") % 3 != 0), "t").collect()}
+    docs = text_table(texts).withColumn("t", F.col("doc_id") % 3 != 0)
+    rows = {r.doc_id: r for r in score_texts(docs, "t", **options).collect()}
     tokens = [[*words(t), None] for t in texts]
     train = [w for i, w in enumerate(tokens) if i % 3]
-    one = Counter(x for w in train for x in w)
-    two = Counter(p for w in train for p in zip(["start", *w], w))
-    total, types = sum(one.values()), len(one)
+    gram = lambda w, i, n: tuple(["start", *w][max(0, i + 2 - n):i + 2])
+    counts = [Counter(gram(w, i, n) for w in train for i in range(len(w))) for n in range(1, order + 1)]
+    total, types = sum(counts[0].values()), len(counts[0])
     powers = np.linspace(0, 1, 51)
-    growth = np.interp(len(two), [sum(n ** p for n in one.values()) for p in powers], powers)
+    growth = [np.interp(len(longer), [sum(n ** p for n in shorter.values()) for p in powers], powers)
+              for shorter, longer in zip(counts, counts[1:])]
     for i, w in enumerate(tokens):
         base = score = 0.0
-        for before, x in zip(["start", *w], w):
-            p = (one[x] + 0.5) / (total + 0.5 * (types + 1))
+        for at in range(len(w)):
+            p = (counts[0][gram(w, at, 1)] + 0.5) / (total + 0.5 * (types + 1))
             base += math.log10(p)
-            seen = len(train) if before == "start" else one[before]
-            kept = seen ** growth
-            score += math.log10((two[before, x] + kept * p) / (seen + kept) if seen else p)
+            for n, power in enumerate(growth, 2):
+                seen = counts[n - 2][gram(w, at, n)[:-1]] if at else len(train)
+                if seen:
+                    p = (counts[n - 1][gram(w, at, n)] + seen ** power * p) / (seen + seen ** power)
+            score += math.log10(p)
         r = rows[i]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(one[x] > 0 for x in w), total)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(counts[0][x,] > 0 for x in w), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9)
 
 
