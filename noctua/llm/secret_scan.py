@@ -42,7 +42,9 @@ BASE_RULES = (
     Rule("hex", rb"[0-9a-f]{32,}"),
 )
 SERVICE_RULES = (
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the END line, whatever form the line breaks have. Without one: header lines and all base64 that follows.
+    Rule("private_key", rb"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:[^-]|-(?!----))*+-----END \1PRIVATE KEY-----|"
+                        rb"(?:(?:\s|\\+[nr])*+[A-Za-z]+-[A-Za-z-]+:[^\n\\]*+)*+[A-Za-z0-9+/=\s\\]*)"),
     Rule("github", rb"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", rb"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("google", rb"AIza[A-Za-z0-9_-]{35}"),
