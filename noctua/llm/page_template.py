@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -143,29 +144,50 @@ def article_texts(pages: list[str | None]) -> list[str]:
     return out
 
 
+def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose page_key did not occur before in the same task."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        new = []
+        for key in batch["page_key"].to_pylist():
+            new.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def page_groups(rows: DataFrame) -> DataFrame:
+    """The different pages of each host as (page, page_key, part), about 200 to a part."""
+    filled = rows.where("page_key IS NOT NULL").select("host", "page", "page_key")
+    sizes, _ = broadcast_if_small(
+        filled.groupBy("host").agg(F.ceil(F.approx_count_distinct("page_key") / GROUP_PAGES).alias("groups")))
+    # Copies go before the shuffle, so that it moves at most one from each task. One key for
+    # host and part: by two, Spark could keep a host's pages in one task.
+    part = F.concat_ws(" ", "host", F.pmod(F.xxhash64("page_key"), "groups")).alias("part")
+    return (filled.mapInArrow(_first_copies, "host string, page string, page_key binary").join(sizes, "host")
+            .select("page", "page_key", part).repartition("part").distinct())
+
+
 def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Add `text`, the page's article, and n_chars, its length in code points.
 
     Null and empty pages have an empty text. Pages are grouped by host, those
-    without one together; hosts with many pages are dealt into groups of about 200,
-    each of which deduces the template for itself. Every other column and every
-    repeated row is kept; existing columns text and n_chars are replaced, and the
-    page itself is dropped.
+    without one together; hosts with many different pages are dealt into groups of
+    about 200, each of which deduces the template for itself. Equal pages of a host
+    are read once, however many there are, and share their article. Every other
+    column and every repeated row is kept; existing columns text and n_chars are
+    replaced, and the page itself is dropped.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c not in (page, "text", "n_chars")]
-    rows = pages.select(F.struct(*rest).alias("row"), F.col(page).alias("page"), host.alias("host"))
-    sizes, _ = broadcast_if_small(rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")))
-    # One key for host and part: by two, Spark could keep a host's pages in one task.
-    rows = rows.join(sizes, "host").select(
-        "row", "page", F.concat_ws(" ", "host", F.pmod(F.xxhash64("page"), "groups")).alias("part"))
+    rows = pages.select(F.struct(*rest).alias("row"), F.col(page).alias("page"), host.alias("host")).withColumn(
+        "page_key", F.when(F.length("page") > 0, F.unhex(F.md5(F.concat("host", F.lit(" "), "page")))))
 
     def extract(table: pa.Table) -> pa.Table:
         texts = article_texts(table["page"].to_pylist())
-        return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
+        return pa.table({"page_key": table["page_key"], "text": pa.array(texts, pa.string())})
 
-    kept = rows.schema["row"].dataType.simpleString()
-    return (rows.groupBy("part").applyInArrow(extract, f"row {kept}, text string")
+    articles = page_groups(rows).groupBy("part").applyInArrow(extract, "page_key binary, text string")
+    return (rows.select("row", "page_key").join(articles, "page_key", "left").withColumn("text", F.coalesce("text", F.lit("")))
             .select("row.*", "text", F.length("text").cast("long").alias("n_chars")))
 
 

@@ -2,7 +2,7 @@
 
 import gzip
 
-from noctua.llm.page_template import article_texts, extract_articles
+from noctua.llm.page_template import article_texts, extract_articles, page_groups
 from noctua.llm.warc_derivatives import derive_records, serialized
 
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body class="no-sidebar"><header>Site</header>
@@ -33,6 +33,15 @@ def test_odd_rows_are_kept(spark):
     assert extract_articles(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_read_once(spark):
+    rows = spark.range(5000).selectExpr("id AS page_id", "'http://a.example/' AS url", """CASE WHEN id % 5 = 0 THEN NULL
+        WHEN id < 50 THEN concat('<article>', id) ELSE '<article>Not found' END AS html""")
+    groups = page_groups(rows.selectExpr("'a.example' AS host", "html AS page", "unhex(md5(html)) AS page_key"))
+    assert groups.count() == 41 and groups.select("part").distinct().count() == 1
+    texts = {r.text: r["count"] for r in extract_articles(rows).groupBy("text").count().collect()}
+    assert texts == {"": 1000, "Not found": 3960} | {str(i): 1 for i in range(50) if i % 5}
+
+
 def test_derived_records_refer_to_their_response(spark):
     html = "<title>T &amp; t</title><p>One</p><p>Two &lt;3</p><script>no</script>"
     source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Block-Digest": "sha1:X"}
