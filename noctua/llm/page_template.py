@@ -1,11 +1,12 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
-Pages of one host are compared. Every structural element and every text is a
-token with an occurrence vector: how often it stands in each page. Tokens with
-equal vectors that occur in every page and keep their order form a class that
-the template printed; classes that repeat within a page nest inside the others.
-What lies between template tokens are the slots, and the article is what the
-slots of the article's container hold.
+Pages of one host are compared. Every container element and every text is a
+token with an occurrence vector: how often it stands in each page, which may be
+never. Tokens with equal vectors that stand on enough pages and keep their order
+form a class that the template printed. What lies between template tokens are the
+slots. The other tokens are then told apart by their slot and compared again, so
+classes nest, and a word of the menu is not mistaken for the same word in a story.
+The article is what the slots of the article's container hold.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from noctua.operators.joins import broadcast_if_small
 GROUP_PAGES = 200
 # Texts count as template only if this many different pages agree on them.
 ENOUGH_PAGES = 8
+# On this share of a group's pages, a class is common to all layouts; a few pages may lack it.
+COMMON = 0.9
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)",
                      re.DOTALL | re.IGNORECASE)
@@ -66,8 +69,9 @@ Path = tuple[Element, ...]
 
 
 def page_blocks(page: str) -> list[tuple[Path, str]]:
-    """The texts of a page in order, each with the containers around it. Character
-    references are decoded and white space is single spaces."""
+    """The texts of a page in order, each with the containers around it. A container
+    itself stands where it opens, as an empty text. Character references are decoded
+    and white space is single spaces."""
     page = _HIDDEN.sub("", page)
     blocks, path, text, at = [], [], [], 0
 
@@ -90,6 +94,7 @@ def page_blocks(page: str) -> list[tuple[Path, str]]:
             continue
         if not m[1]:
             path.append(element(tag, m[3]))
+            blocks.append((tuple(path), ""))
         elif any(e.tag == tag for e in path):
             while path.pop().tag != tag:
                 pass
@@ -98,34 +103,77 @@ def page_blocks(page: str) -> list[tuple[Path, str]]:
     return blocks
 
 
-def template_texts(pages: list[list[tuple[Path, str]]]) -> set[tuple[Path, str]]:
-    """The texts that the template prints on every page, with their containers."""
-    pages = list({tuple(p): p for p in pages}.values())
-    if len(pages) < ENOUGH_PAGES:
-        return set()
-    vectors: dict[tuple, list[int]] = {token: [n] for token, n in Counter(pages[0]).items()}
-    for page in pages[1:]:
-        counts = Counter(page)
-        vectors = {token: [*v, counts[token]] for token, v in vectors.items() if token in counts}
-    classes = defaultdict(list)
-    for token, vector in vectors.items():
-        classes[tuple(vector)].append(token)
-    found = set()
-    for tokens in classes.values():
-        # A class is valid while its tokens come in one order on all pages.
-        kept = set(tokens)
-        orders = {tuple(dict.fromkeys(t for t in page if t in kept)) for page in pages}
-        if len(orders) == 1:
-            found |= kept
-    return found
+def valid_classes(pages: list[list]) -> list[tuple[dict[int, int], set]]:
+    """Tokens with equal occurrence vectors on enough pages, if they come in one order
+    on all of them. Vectors list the pages that have the tokens. None is no token."""
+    vectors: dict = defaultdict(Counter)
+    for i, page in enumerate(pages):
+        for token in page:
+            if token is not None:
+                vectors[token][i] += 1
+    class_of = {token: tuple(v.items()) for token, v in vectors.items() if len(v) >= ENOUGH_PAGES}
+    orders: dict[tuple, set] = defaultdict(set)
+    for page in pages:
+        members = defaultdict(list)
+        for token in dict.fromkeys(page):
+            if token in class_of:
+                members[class_of[token]].append(token)
+        for vector, tokens in members.items():
+            orders[vector].add(tuple(tokens))
+    return [(dict(vector), set(*found)) for vector, found in orders.items() if len(found) == 1]
+
+
+def printed_blocks(pages: list[list[tuple[Path, str]]]) -> list[list[bool]]:
+    """For each block of each page, whether the template printed it.
+
+    Classes that only some pages have belong to one of several layouts, or to
+    articles that resemble each other or quote the same passage. They count as
+    layout if the same pages share a container too and most of the remaining text of
+    these pages is not in such classes."""
+    different = [p for p in dict.fromkeys(map(tuple, pages)) if any(text for _, text in p)]
+    number = {block: n for n, block in enumerate(dict.fromkeys(block for p in different for block in p))}
+    blocks = [[number[block] for block in p] for p in different]
+    elements = {n for (_, text), n in number.items() if not text}
+    tokens: list[list] = [[(n, None) for n in p] for p in blocks]
+    printed = [[False] * len(p) for p in different]
+    sizes = [[0 if any(e.aside for e in path) else len(text) for path, text in p] for p in different]
+    with_element: set[tuple] = set()
+    while len(different) >= ENOUGH_PAGES:
+        classes = valid_classes(tokens)
+        common = [c for c in classes if len(c[0]) >= COMMON * len(different)]
+        # Tokens that stand more often on some pages may have several roles; they wait until slots tell these apart.
+        even = [c for c in classes if len(set(c[0].values())) == 1]
+        found = set().union(*(members for vector, members in even if len(vector) >= COMMON * len(different)))
+        if not found:
+            with_element |= {tuple(vector) for vector, members in classes if any(n in elements for n, _ in members)}
+            partial = [c for c in even if tuple(c[0]) in with_element]
+            shared = set().union(*(members for _, members in partial))
+            own = {i for i, page in enumerate(tokens)
+                   if 2 * sum(n for t, n in zip(page, sizes[i], strict=True) if t in shared)
+                   <= sum(n for t, n in zip(page, sizes[i], strict=True) if t is not None)}
+            found = set().union(*(members for vector, members in partial if 2 * len(own & vector.keys()) > len(vector)))
+        found = found or set().union(*(members for _, members in common))
+        if not found:
+            break
+        for i, page in enumerate(tokens):
+            slot = (None, None)
+            for at, token in enumerate(page):
+                if token in found:
+                    printed[i][at], page[at] = True, None
+                if printed[i][at]:
+                    slot = (blocks[i][at], slot[0])
+                elif token is not None:
+                    page[at] = (blocks[i][at], slot)
+    known = dict(zip(different, printed, strict=True))
+    return [known.get(tuple(p), [False] * len(p)) for p in pages]
 
 
 def article_texts(pages: list[str | None]) -> list[str]:
     """The articles of pages of one host, blocks joined by an empty line."""
     parsed = [page_blocks(p or "") for p in pages]
-    printed = template_texts(parsed)
-    slots = [[(path, text) for path, text in page if not any(e.aside for e in path) and (path, text) not in printed]
-             for page in parsed]
+    slots = [[(path, text) for (path, text), known in zip(page, printed, strict=True)
+              if text and not known and not any(e.aside for e in path)]
+             for page, printed in zip(parsed, printed_blocks(parsed), strict=True)]
     # Without an article element, the container is the deepest one that holds most of the slots' text.
     weight: Counter = Counter()
     for page in slots:

@@ -24,6 +24,24 @@ def test_text_printed_on_every_page_is_template():
     assert article_texts(copies) == ["Same"] * 20
 
 
+def test_template_of_several_layouts():
+    stories = [" ".join(f"word{i}x{k}" for k in range(20)) + ("<p>News" if i % 5 == 0 else "") for i in range(40)]
+    shop = [f"<div><p>News</p><p>Visit our shop</p></div><div><p>{s}</p></div>" for s in stories[:20]]
+    club = [f"<div class=b><p>Join the club</p></div><div><p>{s}</p></div>" for s in stories[20:]]
+    articles = [s.replace("<p>", "\n\n") for s in stories]
+    assert article_texts(shop) == articles[:20]
+    assert article_texts([*shop, "", None, "<p>Gone</p>"]) == [*articles[:20], "", "", "Gone"]
+    assert article_texts(shop + club) == articles
+
+
+def test_articles_that_resemble_each_other_stay_whole():
+    parts = [" ".join(f"part{k}x{n}" for n in range(20)) for k in range(5)]
+    near = ["".join(f"<p>{p}</p>" for p in parts) + f"<p>Version {i}</p>" for i in range(12)]
+    other = [f"<p>{' '.join(f'word{i}x{k}' for k in range(50))}</p>" for i in range(30)]
+    texts = article_texts([f"<div><p>Our site</p></div><article>{a}</article>" for a in near + other])
+    assert texts[:12] == ["\n\n".join([*parts, f"Version {i}"]) for i in range(12)]
+
+
 def test_odd_rows_are_kept(spark):
     page = PAGE.format(body="<article>x</article>")
     rows = [(1, "http://a.example/1", page, "n"), (2, None, None, None), (3, "no url", "", "n"), (1, "http://a.example/1", page, "n")]
