@@ -23,16 +23,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return rows.where(kept_by("web-1")).select("doc.*")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add `_key`, the document's id. A document without one goes by a hash of its
+    text, set above the usual ids, so that of two copies the one with an id stays."""
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    return docs.withColumn("_key", F.coalesce("doc_id", by_text.cast(docs.schema["doc_id"].dataType)))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    first = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near copies.
+
+    Documents without an id are compared like all others and stay if no copy has
+    one. Of rows with the same id, the one with the smallest text stays."""
+    rows = with_key(docs)
+    first = near_duplicates(rows, "_key").where("component_id = _key").groupBy("_key").agg(F.count("*").alias("n"))
+    single, repeated = (rows.join(first.where(n), "_key", "left_semi") for n in ("n = 1", "n > 1"))
+    smallest = repeated.groupBy("_key").agg(F.min_by(F.struct(*docs.columns), F.struct("text")).alias("doc"))
+    return single.select(docs.columns).unionByName(smallest.select("doc.*"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that quote benchmark items in a twentieth of their words or more."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    rows = with_key(docs)
+    found = contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "_key")
+    return rows.join(found.where("contaminated").select("_key"), "_key", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

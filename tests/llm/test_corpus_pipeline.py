@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_texts, keep_one_of_each_group, run
 
 
 def test_stages_act_and_keep_clean_documents(spark, tmp_path):
@@ -25,3 +25,15 @@ def test_stages_act_and_keep_clean_documents(spark, tmp_path):
     redacted = {r.doc_id: r for r in stages[3].collect()}
     assert "made-up" not in redacted[5].text and redacted[5].n_chars == len(redacted[5].text)
     assert redacted[0].text == clean
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (None, b + " end"), (None, c), (2, d), (2, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_group(spark, docs, "")
+    found = sorted(((r.doc_id, r.text.removesuffix(" end")) for r in kept.collect()), key=str)
+    assert found == sorted([(1, a), (None, b), (None, c), (2, d)], key=str)
+    spark.createDataFrame([("q1", c)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r.text for r in drop_benchmark_texts(spark, docs, str(tmp_path)).collect()} == {a, b, b + " end", d}
