@@ -1,16 +1,16 @@
-"""Scoring texts with a word n-gram model read as a backoff automaton.
+"""Scoring texts with a word n-gram model that backs off to shorter contexts.
 
-Every context seen in training is a state. Its arcs are the words that
-followed it; a word without an arc takes the failure arc to the next shorter
-context, whose weight is the probability kept back for unseen words. A text is
-read from left to right, each word moving the state on and adding its
-log-probability.
+Every word is scored by the counts of the n-grams that end with it. Each longer
+context passes the probability it keeps back for unseen words on to the next
+shorter one; a context that training never saw passes on all of it. The scores
+are those of a backoff automaton that reads the text from left to right, but no
+states or arcs are built: array operations take all words of a block at once.
 
-Neither counts nor automaton fit one machine. The texts are dealt into blocks,
+The counts do not fit one machine. The texts are dealt into blocks,
 and each block sends the distinct n-grams it holds, packed as sorted 64-bit
 hashes, to the tasks that count them over the whole corpus. The totals come
-back to the blocks in the same order, so each block gets exactly the part of
-the automaton that its own texts walk through.
+back to the blocks in the same order, so each block gets exactly the counts that
+its own texts need.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def _totals(table: pa.Table) -> pa.Table:
 
 def _scores(texts: pa.Table, totals: pa.Table, growth: list[float], types: int, tokens: int,
             n_train: int) -> pa.Table:
-    """Walk a block's texts through its part of the automaton."""
+    """Score a block's texts by the counts of their n-grams over the whole corpus."""
     grams = Grams(texts["text"], len(growth) + 1)
     totals = totals.sort_by([("n", "ascending"), ("part", "ascending")])
     counts = []
