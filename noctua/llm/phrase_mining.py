@@ -32,13 +32,22 @@ LONGEST = 4  # words of a phrase
 COVERED = 80  # percent of a phrase's occurrences inside one longer phrase that make it redundant
 REPORTED = 2000  # phrases of a language
 
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 3_000_000
 COUNTERS = 2_000_000
+# Summaries go without these bits of the keys. N-grams that then look alike are told apart by the second pass.
+SPARED_BITS = np.uint64(24)
 
 _BREAK = b"\xff"  # not part of any UTF-8 text
 _CLEAN = bytes(255 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+def groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal values together, and where each group starts in it."""
+    order = np.argsort(values)
+    ordered = values[order]
+    return order, np.flatnonzero(np.append(ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]))
+
+
 class Chunk:
     """Texts as numbered words. Number 0 ends every text and every piece of one."""
 
@@ -46,7 +55,7 @@ class Chunk:
         self.words = words
         self.tokens = np.concatenate(texts)
         self.langs = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
-        self.lang = np.repeat([self.langs[x] for x in langs], [len(t) for t in texts])
+        self.lang = np.repeat(np.array([self.langs[x] for x in langs], np.int32), [len(t) for t in texts])
 
     def grams(self, longest: int, known: KeyFilter | None = None, covers: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size the positions of its n-grams and their keys. Up to the size
@@ -76,7 +85,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Chunk]:
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
             words = ((text.as_py() or b"").translate(_CLEAN).replace(_BREAK, b" \xff ") + b" \xff").split()
-            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             langs.append(lang)
             size += len(words)
             if size >= limit:
@@ -102,10 +111,9 @@ class Summary:
     def merge(self) -> None:
         keys, counts = (np.concatenate(x) for x in zip((self.keys, self.counts), *self.waiting, strict=True))
         self.waiting.clear()
-        order = np.argsort(keys)
-        first = np.flatnonzero(np.diff(keys[order], prepend=keys[order][:1] - 1))
-        self.keys = keys[order][first]
-        self.counts = np.add.reduceat(counts[order], first) if len(first) else counts
+        order, starts = groups(keys)
+        self.keys = keys[order[starts]]
+        self.counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
         while len(self.keys) > self.counters:
             cut = int(np.partition(self.counts, -self.counters - 1)[-self.counters - 1])
             if self.lowered + cut >= self.threshold:
@@ -133,14 +141,14 @@ def frequent_grams(texts: DataFrame, sizes: range, least: int, known: KeyFilter
         for chunk in chunks(batches, limit):
             for size, _, keys in chunk.grams(sizes[-1], shipped.value, covers):
                 if size in sizes:
-                    found, n = np.unique(keys.view(np.int64), return_counts=True)
+                    found, n = np.unique((keys >> SPARED_BITS).view(np.int64), return_counts=True)
                     yield rows(found, n)
 
     def survivors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = Summary(least)
         for batch in batches:
             summary.add(np.asarray(batch["key"]), np.asarray(batch["n"]))
-        yield rows(summary.frequent())
+        yield rows(summary.frequent() << np.int64(SPARED_BITS))
 
     return key_filter(texts.mapInArrow(summarize, "key long, n long").repartition("key").mapInArrow(survivors, "key long"))
 
@@ -170,10 +178,10 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least
             # An n-gram is numbered by the number of its beginning and its last word.
             number = chunk.lang.astype(np.int64)
             for size, at, _ in chunk.grams(longest, shipped.value, longest):
-                pairs = number[at] * len(chunk.words) + chunk.tokens[at + size - 1]
-                _, first, own, n = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-                number[at] = own
-                where = at[first]
+                order, starts = groups(number[at] * len(chunk.words) + chunk.tokens[at + size - 1])
+                n = np.diff(np.append(starts, len(order)))
+                number[at[order]] = np.repeat(np.arange(len(n)), n)
+                where = at[order[starts]]
                 phrases = [b" ".join(map(chunk.words.__getitem__, t)) for t in
                            np.stack([chunk.tokens[where + i] for i in range(size)], axis=1).tolist()]
                 yield pa.RecordBatch.from_arrays(
@@ -196,20 +204,20 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     known = materialize(count_phrases(docs, text, lang, least, longest), "phrases")
     phrases = known.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
-    cuts = phrases.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"), "size").select(
-        "lang", "phrase", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"),
-        F.expr("substring_index(phrase, ' ', k - size)").alias("right"))
-    part = lambda name, n: known.where("size > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
-    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).withColumn(
-        "score", F.expr("CAST(2000000 AS DECIMAL(19,0)) * CAST(a AS DECIMAL(19,0)) DIV (CAST(l AS DECIMAL(19,0)) + r)"))
-    weakest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-
     inside = F.expr("flatten(transform(sequence(2, size - 1), m -> transform(sequence(1, size - m + 1), "
                     "i -> array_join(slice(words, i, m), ' '))))")
     longer = (phrases.where("size > 2").select("lang", F.explode(inside).alias("phrase"), F.col("a").alias("longer"))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     redundant = F.expr(f"CAST(longer AS DECIMAL(19,0)) * 100 >= CAST(a AS DECIMAL(19,0)) * {int(covered)}")
-    left = (weakest.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(redundant, F.lit(False)))
+    own = phrases.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(redundant, F.lit(False)))
+
+    cuts = own.select("lang", "phrase", "a", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
+        "lang", "phrase", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"),
+        F.expr("substring_index(phrase, ' ', k - size)").alias("right"))
+    part = lambda name, n: known.where("size > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(n))
+    scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).withColumn(
+        "score", F.expr("CAST(2000000 AS DECIMAL(19,0)) * CAST(a AS DECIMAL(19,0)) DIV (CAST(l AS DECIMAL(19,0)) + r)"))
+    left = (scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
 
     best = [F.desc("score"), F.desc("a"), "phrase"]
