@@ -1,6 +1,7 @@
 """Made-up pages: articles inside different templates, and crawl records of them."""
 
 import gzip
+import time
 
 from noctua.llm.page_template import article_texts, extract_articles, page_groups
 from noctua.llm.warc_derivatives import derive_records, serialized
@@ -17,13 +18,31 @@ def test_article_without_its_surroundings():
         assert article_texts([PAGE.format(body=body)]) == ["A & B\n\nOne bold word next\n\nTwo"]
 
 
-def test_text_printed_on_every_page_is_template():
-    pages = [PAGE.format(body=f"<article><p>Story {i}</p><p>Read more at our shop</p></article>") for i in range(9)]
-    assert article_texts(pages) == [f"Story {i}" for i in range(9)]
+def test_articles_keep_what_they_share():
+    """However many pages there are, a heading of all articles stays and text around them goes."""
+    recipe = "<h2>Ingredients</h2><p>Egg {0}</p><h2>Method</h2><p>Boil {0}</p><p>Enjoy your meal</p>"
+    for n in (1, 7, 12, 40):
+        pages = [PAGE.format(body=f"<article><header class=entry-header><h1>Dish {i}</h1></header>{recipe.format(i)}</article>") for i in range(n)]
+        assert article_texts(pages) == [f"Dish {i}\n\nIngredients\n\nEgg {i}\n\nMethod\n\nBoil {i}\n\nEnjoy your meal" for i in range(n)]
     copies = [PAGE.format(body="<article><p>Same</p></article>")] * 20
     assert article_texts(copies) == ["Same"] * 20
 
 
+def test_menus_that_only_the_template_tells_apart():
+    story = "<p>First of {0} and {0}</p><p>Method</p><p>More of {0}, told at some length</p>"
+    pages = [f"<div><p>Start</p><p>Shop</p></div><div>{story.format(i)}</div><div><p>Imprint</p></div>" for i in range(12)]
+    assert article_texts(pages) == [f"First of {i} and {i}\n\nMethod\n\nMore of {i}, told at some length" for i in range(12)]
+
+
+def test_broken_markup_takes_little_time():
+    article = "<article><svg/><p title='5\" wide>One</p><svg viewBox=0><path/></svg><p>Two</p></article>"
+    began = time.process_time()
+    for noise in ("<a \"" * 50_000, "<b" * 100_000, "<p class='" * 30_000, '"\'' * 100_000, "<svg" * 20_000):
+        article_texts([noise, noise + ">"])
+    assert time.process_time() - began < 20
+    assert article_texts([article]) == ["One\n\nTwo"]
+
+
 def test_template_of_several_layouts():
     stories = [" ".join(f"word{i}x{k}" for k in range(20)) + ("<p>News" if i % 5 == 0 else "") for i in range(40)]
     shop = [f"<div><p>News</p><p>Visit our shop</p></div><div><p>{s}</p></div>" for s in stories[:20]]
@@ -52,10 +71,10 @@ def test_odd_rows_are_kept(spark):
 
 
 def test_copies_of_a_page_are_read_once(spark):
-    rows = spark.range(5000).selectExpr("id AS page_id", "'http://a.example/' AS url", """CASE WHEN id % 5 = 0 THEN NULL
+    rows = spark.range(0, 5000, 1, 4).selectExpr("id AS page_id", "'http://a.example/' AS url", """CASE WHEN id % 5 = 0 THEN NULL
         WHEN id < 50 THEN concat('<article>', id) ELSE '<article>Not found' END AS html""")
-    groups = page_groups(rows.selectExpr("'a.example' AS host", "html AS page", "unhex(md5(html)) AS page_key"))
-    assert groups.count() == 41 and groups.select("part").distinct().count() == 1
+    groups = page_groups(rows.selectExpr("struct(page_id) AS row", "html AS page", "'a.example' AS host", "unhex(md5(html)) AS page_key"))
+    assert groups.count() == 40 + 4 and groups.select("part").distinct().count() == 1
     texts = {r.text: r["count"] for r in extract_articles(rows).groupBy("text").count().collect()}
     assert texts == {"": 1000, "Not found": 3960} | {str(i): 1 for i in range(50) if i % 5}
 
