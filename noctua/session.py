@@ -76,7 +76,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 _scratch: list[str] = []
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", codec: str = "snappy"):
     """Write `df` as Parquet to a new folder under the shared checkpoint root
     and continue from the written copy.
 
@@ -91,7 +91,7 @@ def materialize(df, name: str = "stage"):
     if not _scratch:
         atexit.register(drop_scratch)
     _scratch.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return spark.read.parquet(path)
 
 
