@@ -8,10 +8,11 @@ must get right results whichever of those pass.
 
 from __future__ import annotations
 
+import gc
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 27  # 16 MB
@@ -46,4 +47,14 @@ def key_filter(keys: DataFrame, key: str = "key") -> KeyFilter:
     bits = np.zeros(((1 << FILTER_BITS) // 32768, 4096), np.uint8)
     for bucket, found in rows.collect():
         bits[bucket - 1] = np.frombuffer(found, np.uint8)
+    free_shuffles(keys.sparkSession)
     return KeyFilter(bits.ravel())
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished passes.
+
+    It does so when the driver collects its garbage, which a job of a few large passes may
+    not cause for a long time. Until then the disks hold every pass at once."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -277,7 +277,7 @@ def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") ->
         return pa.table({"row": table["row"], "page_key": table["page_key"], "text": pa.array(texts, pa.string())})
 
     columns = T.StructType([rows.schema["row"], rows.schema["page_key"]]).add("text", "string")
-    articles = materialize(page_groups(rows).groupBy("part").applyInArrow(extract, columns), "articles")
+    articles = materialize(page_groups(rows).groupBy("part").applyInArrow(extract, columns), "articles", "zstd")
     copies = _copies(rows, False).select("row", "page_key")
     short = F.xxhash64("page_key")
     copied = pages.sparkSession.sparkContext.broadcast(key_filter(copies.select(short.alias("key"))))

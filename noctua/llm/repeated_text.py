@@ -1,7 +1,7 @@
 """Bytes that stand in an earlier document too, removed from the later ones.
 
 A byte goes if any string of 50 bytes that covers it also starts in a document with a
-smaller key. Texts are parsed by content: the hash of every 24-byte string is taken,
+smaller key. Texts are parsed by content: the hash of every 32-byte string is taken,
 and the smallest one in each 50-byte window triggers. Neighbouring windows with the
 same trigger form a phrase, phrases overlap by 49 bytes, and so every window lies in
 exactly one phrase. Equal windows have equal triggers wherever they stand, so the
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noctua.llm.key_filter import STEP, KeyFilter, key_filter, mixed
+from noctua.llm.key_filter import STEP, KeyFilter, free_shuffles, key_filter, mixed
 from noctua.session import materialize
 
 LENGTH = 50
@@ -61,7 +61,7 @@ def parse(texts: list[bytes], keys: list[int], offsets: list[int], length: int)
     """The phrases of pieces of texts, which begin at the given offsets in their texts."""
     data = np.frombuffer(b"".join([*texts, bytes(8)]), np.uint8)
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    trigger = length // 16 * 8
+    trigger = length * 2 // 3 // 8 * 8
 
     def hashed(size: int, at=None) -> np.ndarray:
         total = np.uint64(size)
@@ -172,7 +172,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _row({"hash": hashes, "key": keys})
 
     dictionary = materialize(texts.mapInArrow(entries, "hash long, key long").repartition("hash")
-                             .groupBy("hash").agg(F.min("key").alias("key")), "dictionary")
+                             .groupBy("hash").agg(F.min("key").alias("key")), "dictionary", "zstd")
     several = dictionary.groupBy(F.shiftrightunsigned("hash", 32).alias("trigger")).count().where("count > 1")
     firsts = context.broadcast(key_filter(dictionary.select(_first_column().alias("key"))))
     open_triggers = context.broadcast(key_filter(several.select(F.shiftleft("trigger", 32).alias("key"))))
@@ -186,7 +186,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _row({"hash": hashes, "key": keys})
 
     windows = materialize(texts.mapInArrow(places, "hash long, key long").repartition("hash").groupBy("hash").agg(
-        F.min("key").alias("key"), F.max("key").alias("last")).where("key < last").drop("last"), "windows")
+        F.min("key").alias("key"), F.max("key").alias("last")).where("key < last").drop("last"), "windows", "zstd")
     repeated = context.broadcast(key_filter(windows.select(F.col("hash").alias("key"))))
 
     def questions(batches):
@@ -202,7 +202,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                                                    (whole.starts, starts[ask]), (stops, starts[ask] + length))]
             yield from _joined(sure, *columns)
 
-    asked = materialize(texts.mapInArrow(questions, "hash long, key long, start long, stop long"), "questions")
+    asked = materialize(texts.mapInArrow(questions, "hash long, key long, start long, stop long"), "questions", "zstd")
+    free_shuffles(texts.sparkSession)
     known = dictionary.unionByName(windows).select("hash", F.col("key").alias("earlier"))
     answered = asked.where("hash IS NOT NULL").join(known, "hash").where("earlier < key")
     return asked.where("hash IS NULL").select("key", "start", "stop").unionByName(answered.select("key", "start", "stop"))
