@@ -32,7 +32,7 @@ from noctua.session import materialize
 
 LENGTH = 50
 PIECE_BYTES = 1 << 20
-FACTS = 2_000_000
+FACTS = 1_000_000
 
 
 class Phrases(NamedTuple):
