@@ -47,6 +47,7 @@ def key_filter(keys: DataFrame, key: str = "key") -> KeyFilter:
     bits = np.zeros(((1 << FILTER_BITS) // 32768, 4096), np.uint8)
     for bucket, found in rows.collect():
         bits[bucket - 1] = np.frombuffer(found, np.uint8)
+    del rows  # as long as it is there, so are its shuffle files
     free_shuffles(keys.sparkSession)
     return KeyFilter(bits.ravel())
 
