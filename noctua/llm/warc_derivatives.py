@@ -37,13 +37,30 @@ def plain_text(page: str) -> str:
     return "\n".join(filter(None, lines))
 
 
-def http_parts(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and body of an HTTP response. A body
-    that its Content-Encoding doesn't fit stays as it is."""
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks. One that isn't whole stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        start, length = size.end(), int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        at = start + length + 2
+        if body[at - 2:at] != b"\r\n":
+            break
+        parts.append(body[start:at - 2])
+    return body
+
+
+def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers (lower-case name and value, in order, repeated ones too) and
+    body of an HTTP response. A body that its encodings don't fit stays as it is."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
+    headers = [(name.strip().lower(), value.strip()) for name, _, value in (x.partition(":") for x in lines)]
+    last = dict(headers)
+    if "chunked" in last.get("transfer-encoding", "").lower():
+        body = unchunked(body)
+    if last.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
         try:
             body = gzip.decompress(body)
         except (OSError, EOFError, zlib.error):
@@ -63,11 +80,11 @@ def derived(source: dict[str, str], block: bytes) -> Iterator[tuple[str, dict[st
     """The records made from one response, as (type, headers, content)."""
     origin = source.get("WARC-Record-ID")
     status, http, body = http_parts(block)
-    content_type = http.get("content-type", "text/html")
+    content_type = dict(http).get("content-type", "text/html")
     is_text = content_type.lower().startswith(("text/", "application/xhtml"))
     page = decoded(body, content_type) if is_text else ""
     title = _TITLE.search(page)
-    fields = [("http-status", status), *((f"http-{name}", value) for name, value in http.items()),
+    fields = [("http-status", status), *((f"http-{name}", value) for name, value in http),
               ("source-block-digest", source.get("WARC-Block-Digest")),
               ("source-payload-digest", source.get("WARC-Payload-Digest")),
               ("title", " ".join(html.unescape(title[1]).split()) if title else None)]

@@ -1,10 +1,11 @@
 """Made-up pages: articles inside different templates, and crawl records of them."""
 
 import gzip
+import random
 import time
 
 from noctua.llm.page_template import article_texts, extract_articles, page_groups
-from noctua.llm.warc_derivatives import derive_records, serialized
+from noctua.llm.warc_derivatives import derive_records, http_parts, serialized
 
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body class="no-sidebar"><header>Site</header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>{body}
@@ -91,3 +92,20 @@ def test_derived_records_refer_to_their_response(spark):
     assert all(r.headers["WARC-Refers-To"] == "<urn:uuid:1>" for r in got[:3]) and "WARC-Refers-To" not in got[3].headers
     assert b"source-block-digest: sha1:X" in bytes(got[0].content)
     assert bytes(serialized(df).first().record).startswith(b"WARC/1.1\r\n")
+
+
+def test_responses_in_chunks_and_with_repeated_headers(spark):
+    """Random made-up responses, chunked in random places, against their unchunked bodies."""
+    rng = random.Random(2)
+    for _ in range(300):
+        body = bytes(rng.choices(b"0aF\r\n;<p>", k=rng.randrange(60)))
+        sent = gzip.compress(body) if rng.random() < 0.3 else body
+        cuts = [0, *sorted(rng.sample(range(len(sent) + 1), min(3, len(sent)))), len(sent)]
+        chunks = b"".join(b"%x%s\r\n%s\r\n" % (b - a, rng.choice([b"", b";x=1"]), sent[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a)
+        head = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nTransfer-Encoding: chunked\r\nSet-Cookie: b=2\r\n"
+        head += b"Content-Encoding: gzip\r\n" if sent is not body else b""
+        _, headers, got = http_parts(head + b"\r\n" + chunks + b"0\r\n\r\n")
+        assert got == body and [v for k, v in headers if k == "set-cookie"] == ["a=1", "b=2"]
+    block = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nHe\r\n3\r\nllo\r\n0\r\n\r\n"
+    metadata, text = derive_records(spark.createDataFrame([({"WARC-Record-ID": "<urn:uuid:1>"}, block)], "headers map<string,string>, block binary")).collect()
+    assert bytes(text.content) == b"Hello" and b"http-set-cookie: a=1\r\nhttp-set-cookie: b=2" in bytes(metadata.content)
