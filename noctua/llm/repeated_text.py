@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noctua.llm.key_filter import STEP, KeyFilter, free_shuffles, key_filter, mixed
+from noctua.llm.key_filter import STEP, free_shuffles, key_filter, mixed
 from noctua.session import materialize
 
 LENGTH = 50
