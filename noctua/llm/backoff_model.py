@@ -1,16 +1,15 @@
 """Scoring texts with a word n-gram model that backs off to shorter contexts.
 
-Every word is scored by the counts of the n-grams that end with it. Each longer
-context passes the probability it keeps back for unseen words on to the next
-shorter one; a context that training never saw passes on all of it. The scores
-are those of a backoff automaton that reads the text from left to right, but no
-states or arcs are built: array operations take all words of a block at once.
+The model is a weighted automaton. Its states are the contexts that training saw. A
+state has an arc for every word seen after it, with the word's smoothed probability, and
+a failure arc to the next shorter context, with the share kept back for unseen words.
+One pass from left to right carries the state along each text and adds up the logarithms.
 
 The counts do not fit one machine. The texts are dealt into blocks,
 and each block sends the distinct n-grams it holds, packed as sorted 64-bit
 hashes, to the tasks that count them over the whole corpus. The totals come
-back to the blocks in the same order, so each block gets exactly the counts that
-its own texts need.
+back to the blocks in the same order, so each block builds exactly the part of the
+automaton that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noctua.llm.key_filter import free_shuffles
 from noctua.session import materialize
 
 ORDER = 3
@@ -83,6 +83,17 @@ def _unpacked(n: int, packed: bytes) -> np.ndarray:
     return np.pad(short, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
 
 
+def _short_counts(counts: np.ndarray) -> bytes:
+    """Counts as one byte each. Those from 255 on follow in full."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
+
+
+def _full_counts(packed: bytes, size: int) -> np.ndarray:
+    counts = np.frombuffer(packed, np.uint8, size).astype(np.uint64)
+    counts[counts == 255] = np.frombuffer(packed[size:], "<u8")
+    return counts
+
+
 def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
     """A block's distinct n-grams and how often its training texts hold each, cut
     by their leading bits."""
@@ -95,7 +106,7 @@ def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
         counts[np.searchsorted(distinct, seen)] = times
         parts = (distinct >> np.uint64(shift)).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-        out += [(n, int(parts[a]), _packed(n, distinct[a:b]), counts[a:b].tobytes())
+        out += [(n, int(parts[a]), _packed(n, distinct[a:b]), _short_counts(counts[a:b]))
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     n, part, codes, counts = zip(*out, strict=True)
     return pa.table({"n": pa.array(n, pa.int32()), "part": pa.array(part, pa.int64()),
@@ -105,41 +116,102 @@ def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
 def _totals(table: pa.Table) -> pa.Table:
     """Counts over all blocks for one part, returned to each block in its own order."""
     codes = [_unpacked(table["n"][0].as_py(), x.as_py()) for x in table["codes"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]])
+    counts = np.concatenate([_full_counts(x.as_py(), len(c)) for x, c in zip(table["counts"], codes, strict=True)])
     distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
     sent = np.split(totals[place], np.cumsum([len(c) for c in codes])[:-1])
     once = [1] + [0] * (len(codes) - 1)
     seen = totals[totals > 0].astype(np.float64)
     powers = [[float((seen ** p).sum()) for p in POWERS], *[None] * (len(codes) - 1)]
-    return pa.table({"n": table["n"], "part": table["part"], "block": table["block"], "counts": [s.tobytes() for s in sent],
+    return pa.table({"n": table["n"], "part": table["part"], "block": table["block"], "counts": [_short_counts(s) for s in sent],
+                     "size": pa.array([len(s) for s in sent], pa.int32()),
                      "types": pa.array(np.array(once) * int((totals > 0).sum()), pa.int64()),
                      "tokens": pa.array(np.array(once) * int(totals.sum()), pa.int64()),
                      "powers": pa.array(powers, pa.list_(pa.float64()))})
 
 
+class Automaton:
+    """The states and arcs that the texts of a block can reach.
+
+    State 0 has no context. The next ones are the starts of a text, one for each length
+    of context, then come the block's n-grams, shortest first. `counts` holds the training
+    count of every distinct n-gram, `growth` the power of its count that a context of each
+    length keeps back for words it hasn't seen.
+    """
+
+    def __init__(self, grams: Grams, counts: list[np.ndarray], growth: list[float], word_chance: np.ndarray, n_train: int):
+        order = len(counts)
+        places = [np.searchsorted(d, c) for d, c in zip(grams.distinct, grams.codes, strict=True)]
+        self.words, self.n_words = places[0], len(grams.distinct[0])
+        self.start = order - 1 if n_train else 0
+        base = order + np.cumsum([0, *(len(d) for d in grams.distinct[:-1])])
+        fail, passed_on = np.zeros(base[-1], np.int64), np.zeros(base[-1])
+
+        def add_failures(states, to, seen, power):
+            fail[states] = to
+            passed_on[states] = power * np.log10(seen) - np.log10(seen + seen ** power)
+
+        for length, power in enumerate(growth, 1):
+            add_failures(length, length - 1, float(max(n_train, 1)), power)
+        starts = np.zeros(len(self.words), bool)
+        starts[grams.first] = True
+        known = np.flatnonzero(counts[0] > 0)
+        target = np.zeros(self.n_words, np.int64)
+        if growth:
+            target[known] = base[0] + known
+            add_failures(base[0] + known, 0, counts[0][known], growth[0])
+        keys, chances, targets, chance = [np.arange(self.n_words)], [word_chance], [target], word_chance
+        for n, power in enumerate(growth, 2):
+            at = np.empty(len(grams.distinct[n - 1]), np.int64)
+            at[places[n - 1]] = np.arange(len(self.words))  # any place of the n-gram shows its parts
+            known = np.flatnonzero(counts[n - 1] > 0)
+            at, count = at[known], counts[n - 1][known]
+            context, shorter = places[n - 2][at - 1], places[n - 2][at]
+            source = np.where(starts[at], n - 1, base[n - 2] + context)
+            seen = np.where(starts[at], n_train, counts[n - 2][context])
+            longer = np.zeros(len(grams.distinct[n - 1]))
+            longer[known] = (count + seen ** power * chance[shorter]) / (seen + seen ** power)
+            if n < order:
+                add_failures(base[n - 1] + known, base[n - 2] + shorter, count, growth[n - 1])
+            keys.append(source * self.n_words + self.words[at])
+            chances.append(longer[known])
+            targets.append(base[n - 1] + known if n < order else base[n - 2] + shorter)
+            chance = longer
+        keys = np.concatenate(keys)
+        self.arcs = dict(zip(keys.tolist(), range(len(keys)), strict=True))
+        # Views give plain numbers one at a time, without a list of them all.
+        self.fail, self.passed_on = memoryview(fail), memoryview(passed_on)
+        self.chances, self.targets = memoryview(np.log10(np.concatenate(chances))), memoryview(np.concatenate(targets))
+
+    def score(self, first: int, size: int) -> float:
+        """Log10 probability of the text whose tokens begin at `first`."""
+        find, n_words, state, total = self.arcs.get, self.n_words, self.start, 0.0
+        for word in self.words[first:first + size].tolist():
+            while (arc := find(state * n_words + word)) is None:
+                total += self.passed_on[state]
+                state = self.fail[state]
+            total += self.chances[arc]
+            state = self.targets[arc]
+        return total
+
+
 def _scores(texts: pa.Table, totals: pa.Table, growth: list[float], types: int, tokens: int,
             n_train: int) -> pa.Table:
     """Score a block's texts by the counts of their n-grams over the whole corpus."""
     grams = Grams(texts["text"], len(growth) + 1)
     totals = totals.sort_by([("n", "ascending"), ("part", "ascending")])
     counts = []
-    for n, (codes, distinct) in enumerate(zip(grams.codes, grams.distinct, strict=True), 1):
-        own = totals.filter(pc.equal(totals["n"], n))["counts"]
-        listed = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in own]).astype(np.float64)
-        counts.append(listed[np.searchsorted(distinct, codes)])
-    base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
-    chance = base
-    for n, power in enumerate(growth, 1):
-        context = np.roll(counts[n - 1], 1)
-        context[grams.first] = n_train
-        kept_back = np.maximum(context, 1) ** power
-        chance = np.where(context > 0, (counts[n] + kept_back * chance) / (context + kept_back), chance)
-    per_text = lambda x: np.add.reduceat(x, grams.first)
+    for n in range(1, len(growth) + 2):
+        own = totals.filter(pc.equal(totals["n"], n))
+        counts.append(np.concatenate([_full_counts(x.as_py(), size.as_py()) for x, size in
+                                      zip(own["counts"], own["size"], strict=True)]).astype(np.float64))
+    word_chance = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
+    model = Automaton(grams, counts, growth, word_chance, n_train)
+    per_text = lambda by_word: np.add.reduceat(by_word[model.words], grams.first)
     return pa.table({"key": texts["key"], "train": texts["train"], "n_tokens": grams.sizes.astype(np.int64),
                      "n_known": per_text((counts[0] > 0).astype(np.int64)),
-                     "train_tokens": np.full(len(grams.sizes), tokens), "base_score": per_text(np.log10(base)),
-                     "score": per_text(np.log10(chance))})
+                     "train_tokens": np.full(len(grams.sizes), tokens), "base_score": per_text(np.log10(word_chance)),
+                     "score": [model.score(*text) for text in zip(grams.first.tolist(), grams.sizes.tolist(), strict=True)]})
 
 
 def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -162,9 +234,10 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     totals = materialize(
         rows.groupBy("block").applyInArrow(lambda t: _requests(t, order, shift),
                                            "n int, part long, block long, codes binary, counts binary")
-        .groupBy("n", "part").applyInArrow(_totals, "n int, part long, block long, counts binary, types long, tokens long, "
+        .groupBy("n", "part").applyInArrow(_totals, "n int, part long, block long, counts binary, size int, types long, tokens long, "
                                                 "powers array<double>"),
         "ngram_totals")
+    free_shuffles(docs.sparkSession)
     per_order = {r.n: r for r in totals.groupBy("n").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect()}
     types, tokens = (per_order[1].types, per_order[1].tokens) if per_order else (0, 0)
     sums: dict[int, dict[int, float]] = {n: {} for n in per_order}
@@ -174,7 +247,7 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     # its count: the power that gives the number of different longer n-grams in all.
     growth = [float(np.interp(per_order[n + 1].types, [sums[n][i] for i in range(len(POWERS))], POWERS))
               for n in range(1, order)] if per_order else [0.0] * (order - 1)
-    return rows.groupBy("block").cogroup(totals.select("n", "part", "block", "counts").groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(totals.select("n", "part", "block", "counts", "size").groupBy("block")).applyInArrow(
         lambda a, b: _scores(a, b, growth, types, tokens, n_train),
         f"key {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("key", key)
