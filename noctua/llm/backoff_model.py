@@ -15,6 +15,7 @@ automaton that its own texts can reach.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,12 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    """Sorted, each once. np.unique hashes whole numbers first, which takes far longer here."""
+    codes = np.sort(codes)
+    return codes[np.concatenate([[True], codes[1:] != codes[:-1]])] if len(codes) else codes
+
+
 class Grams:
     """The n-grams of a block of texts, each text followed by an end token."""
 
@@ -67,28 +74,42 @@ class Grams:
             code = context * _STEP + tokens
             code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             self.codes.append(code ^ (code >> np.uint64(32)))
-        self.distinct = [np.unique(c) for c in self.codes]
+        self.distinct = [_distinct(c) for c in self.codes]
+
 
+def _squeezed(values: bytes) -> bytes:
+    """Short codes for frequent bytes and for runs. There is nothing else to gain from."""
+    squeeze = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return squeeze.compress(values) + squeeze.flush()
 
-def _packed(n: int, codes: np.ndarray) -> bytes:
-    """Words travel as 8 bytes. Longer n-grams travel as 6: with the leading bits that
-    their part stands for, two of them are taken for one less than once in 10^14 pairs."""
-    return codes.tobytes() if n == 1 else codes.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+def _packed(n: int, codes: np.ndarray, shift: int) -> bytes:
+    """The sorted codes of one part. Words travel as 8 bytes. Of longer n-grams go the 48
+    bits after those that the part stands for, so two of them are taken for one less than
+    once in 10^14 pairs. The first 16 of these rise slowly and are sent as steps."""
+    if n == 1:
+        return codes.tobytes()
+    short = (codes << np.uint64(64 - shift)) >> np.uint64(16)
+    steps = np.diff(short >> np.uint64(32), prepend=np.uint64(0)).astype("<u2")
+    halves = steps.view(np.uint8).reshape(-1, 2).T  # all low bytes, then the high ones
+    return short.astype("<u4").tobytes() + _squeezed(halves.tobytes())
 
 
-def _unpacked(n: int, packed: bytes) -> np.ndarray:
+def _unpacked(n: int, packed: bytes, size: int) -> np.ndarray:
     if n == 1:
         return np.frombuffer(packed, np.uint64)
-    short = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return np.pad(short, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+    halves = np.frombuffer(zlib.decompress(packed[4 * size:]), np.uint8).reshape(2, -1)
+    high = np.cumsum(halves[0] + 256 * halves[1].astype(np.uint64), dtype=np.uint64)
+    return (high << np.uint64(32)) + np.frombuffer(packed, "<u4", size)
 
 
 def _short_counts(counts: np.ndarray) -> bytes:
-    """Counts as one byte each. Those from 255 on follow in full."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
+    """Counts as one byte each, most of them equal. Those from 255 on follow in full."""
+    return _squeezed(np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes())
 
 
 def _full_counts(packed: bytes, size: int) -> np.ndarray:
+    packed = zlib.decompress(packed)
     counts = np.frombuffer(packed, np.uint8, size).astype(np.uint64)
     counts[counts == 255] = np.frombuffer(packed[size:], "<u8")
     return counts
@@ -101,21 +122,21 @@ def _requests(table: pa.Table, order: int, shift: int) -> pa.Table:
     train = np.repeat(np.asarray(table["train"]), grams.sizes)
     out = []
     for n, (codes, distinct) in enumerate(zip(grams.codes, grams.distinct, strict=True), 1):
-        counts = np.zeros(len(distinct), np.uint32)
-        seen, times = np.unique(codes[train], return_counts=True)
-        counts[np.searchsorted(distinct, seen)] = times
+        held = np.sort(codes[train])
+        counts = np.searchsorted(held, distinct, "right") - np.searchsorted(held, distinct)
         parts = (distinct >> np.uint64(shift)).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-        out += [(n, int(parts[a]), _packed(n, distinct[a:b]), _short_counts(counts[a:b]))
+        out += [(n, int(parts[a]), b - a, _packed(n, distinct[a:b], shift), _short_counts(counts[a:b]))
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    n, part, codes, counts = zip(*out, strict=True)
-    return pa.table({"n": pa.array(n, pa.int32()), "part": pa.array(part, pa.int64()),
+    n, part, sizes, codes, counts = zip(*out, strict=True)
+    return pa.table({"n": pa.array(n, pa.int32()), "part": pa.array(part, pa.int64()), "size": pa.array(sizes, pa.int32()),
                      "block": pa.array([table["block"][0].as_py()] * len(out), pa.int64()), "codes": codes, "counts": counts})
 
 
 def _totals(table: pa.Table) -> pa.Table:
     """Counts over all blocks for one part, returned to each block in its own order."""
-    codes = [_unpacked(table["n"][0].as_py(), x.as_py()) for x in table["codes"]]
+    n = table["n"][0].as_py()
+    codes = [_unpacked(n, x.as_py(), size.as_py()) for x, size in zip(table["codes"], table["size"], strict=True)]
     counts = np.concatenate([_full_counts(x.as_py(), len(c)) for x, c in zip(table["counts"], codes, strict=True)])
     distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
@@ -124,7 +145,7 @@ def _totals(table: pa.Table) -> pa.Table:
     seen = totals[totals > 0].astype(np.float64)
     powers = [[float((seen ** p).sum()) for p in POWERS], *[None] * (len(codes) - 1)]
     return pa.table({"n": table["n"], "part": table["part"], "block": table["block"], "counts": [_short_counts(s) for s in sent],
-                     "size": pa.array([len(s) for s in sent], pa.int32()),
+                     "size": table["size"],
                      "types": pa.array(np.array(once) * int((totals > 0).sum()), pa.int64()),
                      "tokens": pa.array(np.array(once) * int(totals.sum()), pa.int64()),
                      "powers": pa.array(powers, pa.list_(pa.float64()))})
@@ -233,7 +254,7 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
 
     totals = materialize(
         rows.groupBy("block").applyInArrow(lambda t: _requests(t, order, shift),
-                                           "n int, part long, block long, codes binary, counts binary")
+                                           "n int, part long, size int, block long, codes binary, counts binary")
         .groupBy("n", "part").applyInArrow(_totals, "n int, part long, block long, counts binary, size int, types long, tokens long, "
                                                 "powers array<double>"),
         "ngram_totals")
