@@ -30,6 +30,7 @@ from noctua.session import materialize
 ORDER = 3
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 8 << 20
+AUTOMATON_TOKENS = 300_000  # after as many tokens of a block, the next text gets a new automaton
 
 # Powers tried for how the number of different followers grows with a context's count.
 POWERS = np.linspace(0, 1, 51)
@@ -67,6 +68,8 @@ class Grams:
         self.sizes = np.array([len(r) for r in rows])
         self.first = np.cumsum(self.sizes) - self.sizes
         tokens = np.concatenate(rows)
+        self.starts = np.zeros(len(tokens), bool)
+        self.starts[self.first] = True
         self.codes = [tokens]
         for _ in range(order - 1):
             context = np.roll(self.codes[-1], 1)
@@ -152,7 +155,7 @@ def _totals(table: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """The states and arcs that the texts of a block can reach.
+    """The states and arcs that some neighbouring texts of a block can reach.
 
     State 0 has no context. The next ones are the starts of a text, one for each length
     of context, then come the block's n-grams, shortest first. `counts` holds the training
@@ -160,9 +163,11 @@ class Automaton:
     length keeps back for words it hasn't seen.
     """
 
-    def __init__(self, grams: Grams, counts: list[np.ndarray], growth: list[float], word_chance: np.ndarray, n_train: int):
+    def __init__(self, grams: Grams, tokens: slice, counts: list[np.ndarray], growth: list[float], word_chance: np.ndarray,
+                 n_train: int):
         order = len(counts)
-        places = [np.searchsorted(d, c) for d, c in zip(grams.distinct, grams.codes, strict=True)]
+        places = [np.searchsorted(d, c[tokens]) for d, c in zip(grams.distinct, grams.codes, strict=True)]
+        starts = grams.starts[tokens]
         self.words, self.n_words = places[0], len(grams.distinct[0])
         self.start = order - 1 if n_train else 0
         base = order + np.cumsum([0, *(len(d) for d in grams.distinct[:-1])])
@@ -174,8 +179,6 @@ class Automaton:
 
         for length, power in enumerate(growth, 1):
             add_failures(length, length - 1, float(max(n_train, 1)), power)
-        starts = np.zeros(len(self.words), bool)
-        starts[grams.first] = True
         known = np.flatnonzero(counts[0] > 0)
         target = np.zeros(self.n_words, np.int64)
         if growth:
@@ -183,9 +186,9 @@ class Automaton:
             add_failures(base[0] + known, 0, counts[0][known], growth[0])
         keys, chances, targets, chance = [np.arange(self.n_words)], [word_chance], [target], word_chance
         for n, power in enumerate(growth, 2):
-            at = np.empty(len(grams.distinct[n - 1]), np.int64)
+            at = np.full(len(grams.distinct[n - 1]), -1)
             at[places[n - 1]] = np.arange(len(self.words))  # any place of the n-gram shows its parts
-            known = np.flatnonzero(counts[n - 1] > 0)
+            known = np.flatnonzero((counts[n - 1] > 0) & (at >= 0))
             at, count = at[known], counts[n - 1][known]
             context, shorter = places[n - 2][at - 1], places[n - 2][at]
             source = np.where(starts[at], n - 1, base[n - 2] + context)
@@ -205,7 +208,7 @@ class Automaton:
         self.chances, self.targets = memoryview(np.log10(np.concatenate(chances))), memoryview(np.concatenate(targets))
 
     def score(self, first: int, size: int) -> float:
-        """Log10 probability of the text whose tokens begin at `first`."""
+        """Log10 probability of the text with `size` tokens from `first` on, counted from the first text's."""
         find, n_words, state, total = self.arcs.get, self.n_words, self.start, 0.0
         for word in self.words[first:first + size].tolist():
             while (arc := find(state * n_words + word)) is None:
@@ -227,12 +230,17 @@ def _scores(texts: pa.Table, totals: pa.Table, growth: list[float], types: int,
         counts.append(np.concatenate([_full_counts(x.as_py(), size.as_py()) for x, size in
                                       zip(own["counts"], own["size"], strict=True)]).astype(np.float64))
     word_chance = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
-    model = Automaton(grams, counts, growth, word_chance, n_train)
-    per_text = lambda by_word: np.add.reduceat(by_word[model.words], grams.first)
+    words = np.searchsorted(grams.distinct[0], grams.codes[0])
+    per_text = lambda by_word: np.add.reduceat(by_word[words], grams.first)
+    scores, ends = [], grams.first + grams.sizes
+    for texts_near in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(grams.first // AUTOMATON_TOKENS)) + 1):
+        begin = int(grams.first[texts_near[0]])
+        model = Automaton(grams, slice(begin, int(ends[texts_near[-1]])), counts, growth, word_chance, n_train)
+        scores += [model.score(int(grams.first[i]) - begin, int(grams.sizes[i])) for i in texts_near]
     return pa.table({"key": texts["key"], "train": texts["train"], "n_tokens": grams.sizes.astype(np.int64),
                      "n_known": per_text((counts[0] > 0).astype(np.int64)),
                      "train_tokens": np.full(len(grams.sizes), tokens), "base_score": per_text(np.log10(word_chance)),
-                     "score": [model.score(*text) for text in zip(grams.first.tolist(), grams.sizes.tolist(), strict=True)]})
+                     "score": scores})
 
 
 def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:

@@ -11,7 +11,7 @@ from plain_text import odd_texts, words
 from pyspark.sql import functions as F
 
 
-@pytest.mark.parametrize("order,options", [(3, {}), (2, {"order": 2})])
+@pytest.mark.parametrize("order,options", [(3, {}), (2, {"order": 2}), (4, {"order": 4})])
 def test_scores_equal_a_plain_model(text_table, order, options):
     texts = odd_texts()
     docs = text_table(texts).withColumn("t", F.col("doc_id") % 3 != 0)
@@ -53,6 +53,23 @@ def test_empty_and_untrained_tables(text_table):
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in rows)
 
 
+def test_texts_score_alike_in_many_automata(monkeypatch):
+    texts = ["a b a b c", "b", "", "a b c d", "b a b", "c c c"] * 3
+    table = pa.table({"key": range(18), "text": pa.array([t.encode() for t in texts]), "train": [i % 4 > 0 for i in range(18)],
+                      "block": [0] * 18})
+    asked = backoff_model._requests(table, 3, 63)
+    pick = lambda n, part: asked.filter([a == n and b == part for a, b in zip(asked["n"].to_pylist(), asked["part"].to_pylist())])
+    totals = pa.concat_tables(backoff_model._totals(pick(n, part)) for n, part in set(zip(asked["n"].to_pylist(), asked["part"].to_pylist())))
+    whole = backoff_model._scores(table, totals, [0.6, 0.8], 5, 50, 13)["score"].to_pylist()
+    monkeypatch.setattr(backoff_model, "AUTOMATON_TOKENS", 4)
+    assert backoff_model._scores(table, totals, [0.6, 0.8], 5, 50, 13)["score"].to_pylist() == pytest.approx(whole)
+
+
+def test_rare_and_frequent_counts_travel():
+    counts = np.array([0, 1, 254, 255, 256, 1 << 40])
+    assert (backoff_model._full_counts(backoff_model._short_counts(counts), 6) == counts).all()
+
+
 def test_grams_of_neighbouring_texts_do_not_mix():
     grams = backoff_model.Grams(pa.chunked_array([[b"a b", b"a b"]]), 3)
     assert all((c[:3] == c[3:]).all() for c in grams.codes)
