@@ -10,6 +10,7 @@ from noctua.functions.columns import category_group
 from noctua.operators import places as P
 from noctua.operators import raster as R
 from noctua.operators.components import components
+from noctua.operators.tile_stats import stats_by_step, tile_summaries
 from noctua.plans.inputs import tables
 from noctua.session import materialize, run_folder
 
@@ -87,3 +88,16 @@ def settlement_growth(spark: SparkSession, folder: str, before: int = 2022, afte
                 F.sum("light").alias("sum_light"), F.try_divide(F.sum("change"), F.sum("n_both")).alias("mean_change"),
                 F.coalesce(F.sum("n_places"), F.lit(0)).alias("n_places"))
             .select("first.*", "n_cells", "n_new", "sum_light", "mean_change", "n_places"))
+
+
+def light_stats_update(spark: SparkSession, folder: str, before: int = 2022, after: int = 2023,
+                       out: str | None = None) -> DataFrame:
+    """Light statistics of a stored mosaic, and again after each tile of a later year
+    replaces the one in its place. Summaries of the tiles are kept below `out`."""
+    t = tables(spark, folder)
+    out = out or run_folder(spark, "tile_summaries")
+    arriving = t.mosaic_tiles.where(F.col("year") == after).withColumn("step", F.row_number().over(Window.orderBy("tile_id")))
+    start = t.mosaic_tiles.where(F.col("year") == before).withColumn("step", F.lit(0))
+    for tiles, mode in ((start, "overwrite"), (arriving, "append")):
+        tile_summaries(t.mosaic_pixels, tiles).write.mode(mode).parquet(out)
+    return stats_by_step(spark.read.parquet(out))
