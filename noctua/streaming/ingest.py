@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,10 +36,12 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("fsq_id")), F.lit(buckets)).cast("int")
 
 
-def latest_rows(df: DataFrame) -> DataFrame:
-    """One row per fsq_id from its greatest dt; exact repeats collapse."""
-    from noctua.operators.places import current_places
-    return current_places(df)
+def latest_rows(df: DataFrame, *within: str) -> DataFrame:
+    """One row per fsq_id from its greatest dt; exact repeats collapse. Rows that were
+    already dealt out by the columns `within`, which follow from fsq_id, aren't moved again."""
+    newest = Window.partitionBy(*within, "fsq_id").orderBy(F.col("dt").desc())
+    ranked = df.where("fsq_id IS NOT NULL AND dt IS NOT NULL").withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def _manifest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
@@ -73,33 +75,25 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFA
     """Upsert one micro-batch of place rows into the bucketed current table. The
     number of buckets is stored with the table, and another one is refused."""
     spark = batch.sparkSession
-    rows = latest_rows(batch.select(*PLACE_COLUMNS)).withColumn("bucket", _bucket(buckets))
-    rows = rows.persist()
-    try:
-        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        prev = _manifest(spark, table, before=batch_id)
-        held = [] if prev is None else prev.collect()
-        if held and held[0].buckets not in (None, buckets):
-            raise ValueError(f"{table} has {held[0].buckets} buckets, not {buckets}")
-        prev_map = {r.bucket: r.version for r in held}
-        old_paths = [os.path.join(table, "data", f"v={prev_map[b]}", f"bucket={b}")
-                     for b in touched if b in prev_map]
-        old_paths = [p for p in old_paths if fs.exists(spark, p)]
-        merged = rows.drop("bucket")
-        if old_paths:
-            old = spark.read.schema(PLACES_SCHEMA).parquet(*old_paths).select(*PLACE_COLUMNS)
-            merged = latest_rows(old.unionByName(merged))
-        out = os.path.join(table, "data", f"v={batch_id}")
-        (merged.withColumn("bucket", _bucket(buckets)).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(out))
-        new_map = dict(prev_map)
-        for b in touched:
-            new_map[b] = batch_id
-        man = spark.createDataFrame([(b, v, buckets) for b, v in sorted(new_map.items())],
-                                    "bucket int, version long, buckets int")
-        man.coalesce(1).write.mode("overwrite").json(os.path.join(table, "manifest", f"batch={batch_id}"))
-    finally:
-        rows.unpersist()
+    rows = batch.select(*PLACE_COLUMNS).where("fsq_id IS NOT NULL AND dt IS NOT NULL")
+    touched = [r.bucket for r in rows.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+    prev = _manifest(spark, table, before=batch_id)
+    held = [] if prev is None else prev.collect()
+    if held and held[0].buckets not in (None, buckets):
+        raise ValueError(f"{table} has {held[0].buckets} buckets, not {buckets}")
+    prev_map = {r.bucket: r.version for r in held}
+    old_paths = [os.path.join(table, "data", f"v={prev_map[b]}", f"bucket={b}")
+                 for b in touched if b in prev_map]
+    old_paths = [p for p in old_paths if fs.exists(spark, p)]
+    if old_paths:
+        rows = spark.read.schema(PLACES_SCHEMA).parquet(*old_paths).select(*PLACE_COLUMNS).unionByName(rows)
+    # Rows move once, to their bucket, where the latest of each place is chosen.
+    merged = latest_rows(rows.withColumn("bucket", _bucket(buckets)).repartition("bucket"), "bucket")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(table, "data", f"v={batch_id}"))
+    new_map = dict(prev_map) | dict.fromkeys(touched, batch_id)
+    man = spark.createDataFrame([(b, v, buckets) for b, v in sorted(new_map.items())],
+                                "bucket int, version long, buckets int")
+    man.coalesce(1).write.mode("overwrite").json(os.path.join(table, "manifest", f"batch={batch_id}"))
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -86,6 +86,14 @@ def test_stream_ingest_out_of_order_with_restart(spark, tmp_path):
         sorted(tuple(r) for r in current_table(spark, table).select(*PLACE_COLUMNS).collect())
 
 
+def test_latest_rows_stay_in_their_bucket(spark):
+    rows = spark.createDataFrame([place("x1", "2024-12-03", "new"), place("x1", "2024-11-05", "old")], PLACES_SCHEMA)
+    merged = latest_rows(rows.selectExpr("*", "length(fsq_id) AS bucket").repartition("bucket"), "bucket")
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.name for r in merged.collect()] == ["new"]
+
+
 def test_full_run_resumes_finished_stages(spark, data_root, tmp_path):
     from noctua.plans.jobs import full_run
     folder = os.path.join(data_root, "sf0.001")
