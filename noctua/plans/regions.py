@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from noctua.operators import heat
 from noctua.operators import places as P
 from noctua.operators import raster as R
-from noctua.operators.outlines import cells_inside, outlines
-from noctua.operators.quantiles import weighted_medians
+from noctua.operators.outlines import cell_statistics, outlines, spans_inside
 from noctua.operators.rank_test import group_tests
 from noctua.plans.inputs import DEFAULT_YEAR, integrated_points, tables, with_luminosity
 from noctua.session import materialize, run_folder
@@ -45,11 +44,8 @@ def locality_outline_light(spark: SparkSession, folder: str, year: int = DEFAULT
     places = R.locate(P.valid_current_places(t.places).where(NAMED), scenes, small=small).where("tile_id IS NOT NULL")
     shapes = materialize(outlines(places, "locality"), "outlines")
     values = materialize(R.pixel_table(t.light_pixels, scenes, small=small), "pixels")
-    cells = materialize(cells_inside(shapes, scenes, "locality").join(values, ["tile_id", "px_row", "px_col"], "left")
-                        .groupBy("locality", "value").agg(F.count("*").alias("n")), "cell_values")
-    totals = cells.groupBy("locality").agg(F.sum("n").alias("n_cells"), F.sum(F.col("value") * F.col("n")).alias("sum_light"))
-    lit = weighted_medians(cells.where("value IS NOT NULL"), ["locality"], "value", "n")
+    spans = materialize(spans_inside(shapes, scenes, "locality"), "spans")
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return (shapes.join(totals, "locality", "left").join(lit.withColumnRenamed("n", "n_valid"), "locality", "left")
-            .select("locality", F.col("corners"), F.col("n").alias("n_places"), count("n_cells"), count("n_valid"),
-                    F.col("mean").alias("mean_light"), F.col("median").alias("median_light"), "sum_light").drop("corners"))
+    return shapes.join(cell_statistics(spans, values, "locality"), "locality", "left").select(
+        "locality", F.col("n").alias("n_places"), count("n_cells"), count("n_valid"),
+        F.col("mean").alias("mean_light"), F.col("median").alias("median_light"), F.col("total").alias("sum_light"))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from noctua.operators.heat import fading, heat_surface
-from noctua.operators.outlines import hull
+from noctua.operators.outlines import cell_statistics, hull
 from noctua.operators.rank_test import group_tests, rank_sum_tail
 from noctua.plans import regions
 from noctua.plans.inputs import integrated_points, tables, with_luminosity
@@ -102,6 +102,24 @@ def test_cells_inside_outlines(spark, sf0001):
         assert pd.Series(got[name], dtype=float).to_numpy() == pytest.approx(pd.Series(expected[name], dtype=float).to_numpy(), nan_ok=True)
 
 
+def test_cells_of_overlapping_groups(spark):
+    """Groups share cells and reach over bands and tiles; some cells are missing or NULL."""
+    rng = np.random.default_rng(3)
+    light = {(t, r, c): v for t in (1, 2) for r in range(70) for c in range(50)
+             if (v := rng.choice([0.0, 7.5, rng.gamma(1.0), None, "missing"], p=[0.2, 0.1, 0.6, 0.05, 0.05])) != "missing"}
+    spans = [("wide", t, r, 0, 49) for t in (1, 2) for r in range(70)] + [("part", 1, r, 10, 10 + r) for r in range(25, 36)]
+    spans += [("two", 2, 69, 3, 4), ("outside", 3, 5, 0, 9)]
+    cells = spark.createDataFrame([(*k, None if v is None else float(v)) for k, v in light.items()], "tile_id long, px_row int, px_col int, value double")
+    got = {r[0]: list(r)[1:] for r in cell_statistics(
+        spark.createDataFrame(spans, "name string, tile_id long, px_row int, c0 int, c1 int"), cells, "name").collect()}
+    assert got.keys() == {"wide", "part", "two", "outside"}
+    for name in got:
+        own = [light.get((t, r, c)) for n, t, r, c0, c1 in spans if n == name for c in range(c0, c1 + 1)]
+        v = np.array([x for x in own if x is not None], float)
+        assert got[name][:2] == [len(own), len(v)]
+        assert got[name][2:] == ([pytest.approx(x, rel=1e-12) for x in (v.mean(), np.median(v), v.sum())] if len(v) else [None] * 3)
+
+
 def test_heat_tiles_are_written(spark, sf0001, tmp_path):
     rows = regions.heat_surface(spark, sf0001, out=str(tmp_path / "heat"))
     assert rows.count() == rows.select("x", "y").distinct().count() > 3000
